@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the context's checkpoint directory, else from the
     ``spark.checkpoint.dir`` setting (which is then installed on the context).
+    A single-machine (``local``) session without either gets a new folder of
+    its own, since there every executor shares the local disk; a cluster
+    session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,9 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder all executors share"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder all executors share")
+        configured = tempfile.mkdtemp(prefix="pollumetry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -20,3 +20,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name``; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A path pattern a file stream can read for table ``name`` (a single file or a folder)."""
+    return table_path(tables_dir, name) + "*"
