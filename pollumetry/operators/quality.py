@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pollumetry.functions.json import parse_json_object, top_level_keys
-from pollumetry.functions.levels import decimal_text_is_finite
+from pollumetry.functions.levels import decimal_text_is_finite, float_level
 from pollumetry.functions.time import parse_event_time, utc_date
 from pollumetry.schemas import (
     MEASUREMENT_FIELDS,
@@ -96,49 +96,40 @@ def route_schema_versions(
 # Where each version keeps its readings; all other fields read alike.
 VERSION_READINGS_FIELD = {1: "sensordatavalues", 2: "sensordatavalues", 3: "readings"}
 
-
-def version_schema(version: int) -> T.StructType:
-    """Narrow parse schema of one version, its readings renamed to ``sensordatavalues``."""
-    field = VERSION_READINGS_FIELD.get(version, "sensordatavalues")
-    fields = [f for f in MEASUREMENT_READINGS.fields if f.name != "sensordatavalues"]
-    return T.StructType(fields + [T.StructField(field, READINGS)])
+# Parse schema covering every known version: both places readings can live.
+_ALL_VERSIONS = T.StructType(MEASUREMENT_READINGS.fields + [T.StructField("readings", READINGS)])
 
 
 def versioned_pollution_readings(routed: DataFrame, supported: Iterable[int] = SUPPORTED_VERSIONS) -> DataFrame:
-    """P1/P2 readings of processed records, each version parsed with its own schema."""
-    from pollumetry.functions.levels import float_level
-
-    parts = []
-    for version in supported:
-        field = VERSION_READINGS_FIELD.get(version, "sensordatavalues")
-        subset = routed.where(F.col("schema_version") == F.lit(version)).withColumn("_text", F.col("value").cast("string"))
-        parsed = parse_json_object(subset, "_text", version_schema(version), "_m")
-        m = F.col("_m")
-        exploded = parsed.select(
-            "partition",
-            "offset",
-            m["id"].alias("measurement_id"),
-            parse_event_time(m["timestamp"]).alias("event_time"),
-            m["sensor"]["id"].alias("sensor_id"),
-            F.posexplode(m[field]).alias("reading_index", "_r"),
-        )
-        parts.append(
-            exploded.where(F.col("_r.value_type").isin("P1", "P2")).select(
-                "partition",
-                "offset",
-                F.col("reading_index").cast("int").alias("reading_index"),
-                "measurement_id",
-                "event_time",
-                "sensor_id",
-                F.col("_r.id").alias("reading_id"),
-                F.col("_r.value_type").alias("pollution_type"),
-                float_level(F.col("_r.value")).alias("level"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """P1/P2 readings of processed records, each taking its readings where its version keeps them.
+
+    One parse covers all versions, so the records are scanned once.
+    """
+    supported = list(supported)
+    moved = [v for v in supported if VERSION_READINGS_FIELD.get(v, "sensordatavalues") == "readings"]
+    processed = routed.where(F.col("schema_version").isin(supported)).withColumn("_text", F.col("value").cast("string"))
+    parsed = parse_json_object(processed, "_text", _ALL_VERSIONS, "_m")
+    m = F.col("_m")
+    readings = F.when(F.col("schema_version").isin(moved), m["readings"]).otherwise(m["sensordatavalues"]) if moved else m["sensordatavalues"]
+    exploded = parsed.select(
+        "partition",
+        "offset",
+        m["id"].alias("measurement_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["sensor"]["id"].alias("sensor_id"),
+        F.posexplode(readings).alias("reading_index", "_r"),
+    )
+    return exploded.where(F.col("_r.value_type").isin("P1", "P2")).select(
+        "partition",
+        "offset",
+        F.col("reading_index").cast("int").alias("reading_index"),
+        "measurement_id",
+        "event_time",
+        "sensor_id",
+        F.col("_r.id").alias("reading_id"),
+        F.col("_r.value_type").alias("pollution_type"),
+        float_level(F.col("_r.value")).alias("level"),
+    )
 
 
 def schema_drift_census(records: DataFrame) -> DataFrame:

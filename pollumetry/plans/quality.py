@@ -9,6 +9,7 @@ from pollumetry.operators import anomalies as N
 from pollumetry.operators import quality as Q
 from pollumetry.operators import readings as R
 from pollumetry.operators.health import sensor_health
+from pollumetry.operators.windows import windowed_average
 from pollumetry.plans.reports import messages
 from pollumetry.plans.sensors import neighbour_anomalies
 from pollumetry.session import scratch_path
@@ -36,6 +37,11 @@ def valid_records(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return statuses.where(F.col("status") == "valid").drop("status")
 
 
+def validated_report(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The pollution report over valid records only: the strict path of the report job."""
+    return windowed_average(R.pollution_readings(valid_records(spark, tables_dir, strict), keep=()))
+
+
 def measurement_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per sensor key, ingestion day and validation status, with their share."""
     statuses = Q.validate_measurements(messages(spark, tables_dir), keep=("key", "timestamp"))
@@ -54,8 +60,6 @@ def route_schema_version(
 
 def versioned_report(spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS) -> DataFrame:
     """The pollution report over processed records, each version read with its own schema."""
-    from pollumetry.operators.windows import windowed_average
-
     routed = Q.route_schema_versions(messages(spark, tables_dir), supported)
     return windowed_average(Q.versioned_pollution_readings(routed, supported))
 
