@@ -110,8 +110,8 @@ def merge_results(spark: SparkSession, new_rows: DataFrame, table_path: str) ->
     except AnalysisException:
         existing = None
     if existing is not None:
-        touched = dated.select("window_date").distinct()
-        old = existing.join(F.broadcast(touched), "window_date", "left_semi")
+        touched = broadcast_if_small(dated.select("window_date").distinct())
+        old = existing.join(touched, "window_date", "left_semi")
         merged = _reduce_latest(old.unionByName(dated.select(*old.columns))).withColumn(
             "window_date", utc_date(F.col("window_start"))
         )

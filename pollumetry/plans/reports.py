@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollumetry.operators import readings as R
 from pollumetry.operators import windows as W
-from pollumetry.sources.tables import SENSOR_MESSAGES, read_table
+from pollumetry.sources.tables import SENSOR_MESSAGES, read_table, spread_input
 from pollumetry.sources.transport import decode_payload
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The input topic's records as stored."""
-    return read_table(spark, tables_dir, SENSOR_MESSAGES)
+    """The input topic's records as stored, spread over the cores when the table has few splits."""
+    return spread_input(spark, read_table(spark, tables_dir, SENSOR_MESSAGES))
 
 
 def payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
