@@ -34,16 +34,31 @@ def canon(value):
     return value
 
 
-def _rounded(value, digits: int):
+def _shape(value):
+    """The value with every float replaced by a marker: the part that must match exactly."""
     if isinstance(value, float):
-        if math.isinf(value):
-            return value
-        return float(f"{value:.{digits}g}")
+        return "<float>"
     if isinstance(value, tuple):
-        return tuple(_rounded(v, digits) for v in value)
+        return tuple(_shape(v) for v in value)
     return value
 
 
+def _floats(value) -> list:
+    if isinstance(value, float):
+        return [value]
+    if isinstance(value, tuple):
+        return [f for v in value for f in _floats(v)]
+    return []
+
+
+def _close(a: float, b: float, rel: float) -> bool:
+    if isinstance(a, str) or isinstance(b, str):
+        return a == b
+    if math.isinf(a) or math.isinf(b):
+        return a == b
+    return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+
+
 def spark_rows(df: DataFrame) -> list[tuple]:
     return [tuple(canon(v) for v in row) for row in df.collect()]
 
@@ -52,13 +67,23 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(canon(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9) -> None:
-    """Multiset equality after rounding floats to ``digits`` significant digits."""
-    a = Counter(tuple(_rounded(v, digits) for v in r) for r in actual)
-    e = Counter(tuple(_rounded(v, digits) for v in r) for r in expected)
-    missing = e - a
-    extra = a - e
-    assert not missing and not extra, (
-        f"{len(actual)} rows vs {len(expected)} expected; "
-        f"missing {sum(missing.values())} e.g. {list(missing)[:3]}; extra {sum(extra.values())} e.g. {list(extra)[:3]}"
-    )
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Multiset equality: non-float values exactly, floats within a relative tolerance."""
+    groups: dict = {}
+    for r in actual:
+        groups.setdefault(_shape(r), ([], []))[0].append(_floats(r))
+    for r in expected:
+        groups.setdefault(_shape(r), ([], []))[1].append(_floats(r))
+    problems = []
+    for shape, (got, want) in groups.items():
+        if len(got) != len(want):
+            problems.append((shape, len(got), len(want)))
+            continue
+        def key(fs):
+            return [(0, 0.0) if isinstance(f, str) else (1, f) for f in fs]
+
+        for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+            if not all(_close(a, b, rel) for a, b in zip(g, w)):
+                problems.append((shape, g, w))
+                break
+    assert not problems, f"{len(actual)} rows vs {len(expected)} expected; first differences: {problems[:3]}"

@@ -35,7 +35,7 @@ def test_report_json_parses_back(spark, tables_dir):
                                 F.lit("report").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
                                 F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     decoded = decode_results(as_records).select("sensor_id", "pollution_type", "pollution_level", "window")
-    assert_same_rows(spark_rows(decoded), spark_rows(report), digits=17)
+    assert_same_rows(spark_rows(decoded), spark_rows(report), rel=0.0)
     nan_rows = [r for r in report.collect() if r.pollution_level is not None and math.isnan(r.pollution_level)]
     assert len([r for r in decoded.collect() if r.pollution_level is not None and math.isnan(r.pollution_level)]) == len(nan_rows)
 

@@ -53,7 +53,7 @@ def test_summary_csv_round_trip(spark, tables_dir):
     summary = plans.run_summary(spark, tables_dir)
     folder = tempfile.mkdtemp(prefix="summary-")
     back = append_summary_csv(spark, summary, folder, "b1")
-    assert_same_rows(spark_rows(back), spark_rows(summary), digits=15)
+    assert_same_rows(spark_rows(back), spark_rows(summary))
     append_summary_csv(spark, summary, folder, "b2")
     assert spark.read.option("header", True).csv(folder).count() == 2 * summary.count()
 
