@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.geo import chord_cell_size, haversine_km, neighbour_cells, unit_vector_cell
-from pollumetry.functions.time import utc_floor
 from pollumetry.operators.joins import broadcast_if_small
 
 # Defaults of the spike detector: compare with the mean of the 10 previous readings, flag above twice that.
@@ -115,7 +114,9 @@ def silent_sensors(
     sensor whose last time lies more than the gap before the newest time of
     all sensors gives a row with ``silent_until`` null.
 
-    Times are made distinct first (at most one row per sensor and second),
+    Times are made distinct first (at most one row per sensor and second)
+    and written to the checkpoint folder: three steps read them, and the
+    message parse behind them is by far the most expensive part. They are
     then scanned per (sensor, day) with ``lag``; gaps that cross a day
     boundary come from the per-day first/last table.
     """
@@ -124,6 +125,7 @@ def silent_sensors(
         .select("sensor_id", "event_time")
         .distinct()
         .withColumn("chunk", _chunk("event_time", chunk_seconds))
+        .checkpoint(eager=True)
     )
     gap = F.lit(gap_seconds * 1_000_000)
 
@@ -295,11 +297,3 @@ def neighbour_anomalies(
     ).select("sensor_id", "pollution_type", "window", "pollution_level", "neighbour_median", "neighbours")
 
 
-__all__ = [
-    "late_arrivals",
-    "neighbour_anomalies",
-    "neighbour_pairs",
-    "silent_sensors",
-    "trend_spikes",
-    "utc_floor",
-]

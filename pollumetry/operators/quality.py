@@ -41,7 +41,8 @@ def validate_measurements(records: DataFrame, strict: bool = False, keep: Iterab
     """
     keep = list(keep)
     text = F.col("value").cast("string")
-    staged = records.select(*keep, text.alias("_text"), top_level_keys(text).alias("_keys"))
+    keys = [top_level_keys(text).alias("_keys")] if strict else []
+    staged = records.select(*keep, text.alias("_text"), *keys)
     parsed = parse_json_object(staged, "_text", MEASUREMENT_PRESENCE, "_m")
     m = F.col("_m")
     arr = m["sensordatavalues"]
@@ -58,16 +59,15 @@ def validate_measurements(records: DataFrame, strict: bool = False, keep: Iterab
     )
     bad_time = ~m["timestamp"].rlike(_TIMESTAMP_TEXT) | parse_event_time(m["timestamp"]).isNull()
     bad_value = F.exists(arr, lambda r: ~decimal_text_is_finite(r["value"]))
-    allowed = F.array(*[F.lit(f) for f in MEASUREMENT_FIELDS])
-    unknown = F.size(F.array_except(F.col("_keys"), allowed)) > 0
     status = (
-        F.when(m.isNull() | F.col("_keys").isNull(), F.lit("malformed"))
+        F.when(m.isNull(), F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(bad_time, F.lit("bad_timestamp"))
         .when(bad_value, F.lit("bad_value"))
     )
     if strict:
-        status = status.when(unknown, F.lit("unknown_field"))
+        allowed = F.array(*[F.lit(f) for f in MEASUREMENT_FIELDS])
+        status = status.when(F.size(F.array_except(F.col("_keys"), allowed)) > 0, F.lit("unknown_field"))
     status = status.otherwise(F.lit("valid"))
     return parsed.select(*keep, status.alias("status"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pollumetry.functions.json import parse_json_object
 from pollumetry.functions.levels import float_level
 from pollumetry.functions.time import parse_event_time
-from pollumetry.schemas import MEASUREMENT, MEASUREMENT_READINGS
+from pollumetry.schemas import MEASUREMENT, MEASUREMENT_KEYS, MEASUREMENT_READINGS
 
 # Reading types that count as pollution (dust) readings; matched exactly, case included.
 POLLUTANT_TYPES = ("P1", "P2")
@@ -75,6 +75,22 @@ def parse_measurements(records: DataFrame, keep: Iterable[str] = ("partition", "
     )
 
 
+def parse_message_keys(records: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
+    """Measurement id, event time and sensor id of every record, parsing nothing else.
+
+    Values match ``parse_measurements``; jobs that only need when and from
+    which sensor a message came use this narrower, cheaper parse.
+    """
+    m = F.col("_m")
+    parsed = parse_json_object(_with_text(records), "_text", MEASUREMENT_KEYS, "_m")
+    return parsed.select(
+        *[F.col(c) for c in keep],
+        m["id"].alias("measurement_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["sensor"]["id"].alias("sensor_id"),
+    )
+
+
 def explode_readings(parsed: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """One row per element of ``readings``; null or empty arrays give no row.
 

@@ -71,13 +71,13 @@ def schema_drift_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A usable time per record and which clock it came from."""
-    parsed = R.parse_measurements(messages(spark, tables_dir), keep=("partition", "offset", "timestamp"))
+    parsed = R.parse_message_keys(messages(spark, tables_dir), keep=("partition", "offset", "timestamp"))
     return Q.resolve_event_time(parsed)
 
 
 def ingestion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from event to ingestion per sensor and day."""
-    parsed = R.parse_measurements(messages(spark, tables_dir), keep=("timestamp",))
+    parsed = R.parse_message_keys(messages(spark, tables_dir), keep=("timestamp",))
     return Q.ingestion_lag(parsed)
 
 
@@ -85,8 +85,7 @@ def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One health row per sending sensor."""
     records = messages(spark, tables_dir)
     statuses = Q.validate_measurements(records, keep=("key",))
-    parsed = R.parse_measurements(records, keep=())
-    silences = N.silent_sensors(parsed, N.SILENCE_GAP_SECONDS)
+    silences = N.silent_sensors(R.parse_message_keys(records, keep=()), N.SILENCE_GAP_SECONDS)
     anomalies = neighbour_anomalies(spark, tables_dir)
     registry = read_table(spark, tables_dir, SENSOR_REGISTRY)
     return sensor_health(statuses, silences, anomalies, registry)

@@ -34,7 +34,7 @@ def trend_spikes(spark: SparkSession, tables_dir: str, n: int = N.SPIKE_HISTORY,
 
 def silent_sensors(spark: SparkSession, tables_dir: str, gap_seconds: int = N.SILENCE_GAP_SECONDS) -> DataFrame:
     """Periods longer than the gap in which a sensor sent no message."""
-    parsed = R.parse_measurements(messages(spark, tables_dir), keep=())
+    parsed = R.parse_message_keys(messages(spark, tables_dir), keep=())
     return N.silent_sensors(parsed, gap_seconds)
 
 
@@ -46,6 +46,6 @@ def neighbour_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str, lateness_seconds: int = N.LATENESS_SECONDS) -> DataFrame:
     """Records that arrive later than the lateness behind the newest event time seen before them."""
-    parsed = R.parse_measurements(messages(spark, tables_dir), keep=("partition", "offset", "timestamp"))
+    parsed = R.parse_message_keys(messages(spark, tables_dir), keep=("partition", "offset", "timestamp"))
     return N.late_arrivals(spark, parsed, lateness_seconds)
 

@@ -80,16 +80,13 @@ MEASUREMENT_READINGS = T.StructType(
     ]
 )
 
-# Version 2 messages send coordinates and reading ids as numbers and add a
-# unit per reading; version 3 moves the readings to ``readings``.
-READING_V2 = T.StructType(READING.fields + [T.StructField("unit", T.StringType())])
-MEASUREMENT_V2 = T.StructType(
-    [f for f in MEASUREMENT.fields if f.name != "sensordatavalues"]
-    + [T.StructField("sensordatavalues", T.ArrayType(READING_V2))]
-)
-MEASUREMENT_V3 = T.StructType(
-    [f for f in MEASUREMENT.fields if f.name != "sensordatavalues"]
-    + [T.StructField("readings", READINGS)]
+# Narrowest schema: what identifies a message in time and by sensor.
+MEASUREMENT_KEYS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("sensor", T.StructType([T.StructField("id", T.StringType())])),
+    ]
 )
 
 # Every field as text: used by validation, where a field only has to be present.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollumetry.functions.time import utc_date
 from pollumetry.operators.history import decode_results, latest_results, merge_results
-from pollumetry.operators.readings import parse_measurements
+from pollumetry.operators.readings import parse_message_keys
 from pollumetry.sources.transport import read_stream
 
 LANDED_COLUMNS = [
@@ -19,7 +19,7 @@ LANDED_COLUMNS = [
 
 def landed_rows(records: DataFrame) -> DataFrame:
     """Raw records with text key and value, ingestion date and the message's id, time and sensor."""
-    parsed = parse_measurements(records, keep=("topic", "partition", "offset", "timestamp", "key", "value"))
+    parsed = parse_message_keys(records, keep=("topic", "partition", "offset", "timestamp", "key", "value"))
     return parsed.select(
         "topic",
         "partition",

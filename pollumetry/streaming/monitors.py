@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pollumetry.operators.aqi import ALERT_BUCKET_SECONDS, ALERT_LIMIT, alert_rate
-from pollumetry.operators.readings import parse_measurements
+from pollumetry.operators.readings import parse_message_keys
 from pollumetry.operators.windows import threshold_alerts
 from pollumetry.sources.transport import read_stream
 from pollumetry.streaming.report_job import report_and_alerts
@@ -113,7 +113,7 @@ def silence_tracker(gap_seconds: int):
 
 def silent_sensor_stream(records: DataFrame, gap_seconds: int = 1800, lateness: str = "5 minutes") -> DataFrame:
     """Streaming silences per sensor, from parsed message times with an event-time timeout."""
-    parsed = parse_measurements(records, keep=())
+    parsed = parse_message_keys(records, keep=())
     times = parsed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time")
     return (
         times.withWatermark("event_time", lateness)
