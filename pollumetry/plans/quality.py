@@ -17,17 +17,27 @@ from pollumetry.sources.tables import SENSOR_REGISTRY, read_table
 
 
 def validate_measurements(
-    spark: SparkSession, tables_dir: str, strict: bool = False, quarantine_path: str | None = None
+    spark: SparkSession, tables_dir: str, strict: bool = False, output_path: str | None = None
 ) -> DataFrame:
-    """Status of every record; records that are not valid go to a quarantine table with their status.
+    """Status of every record, written once as a table partitioned by status, and read back.
 
-    The valid records are the input of the analytics (``valid_records``).
+    Records that are not valid keep their raw columns in the table, so its
+    non-``valid`` partitions are the quarantine (``quarantine``); valid
+    records go on to the analytics (``valid_records``). Validation runs
+    over the messages once.
     """
     records = messages(spark, tables_dir)
-    statuses = Q.validate_measurements(records, strict, keep=("partition", "offset", "key", "value", "topic", "timestamp"))
-    target = quarantine_path or scratch_path(spark, "quarantine")
-    statuses.where(F.col("status") != "valid").write.mode("append").parquet(target)
-    return statuses.select("partition", "offset", "status")
+    raw = ["key", "value", "topic", "timestamp"]
+    statuses = Q.validate_measurements(records, strict, keep=("partition", "offset", *raw))
+    kept = [F.when(F.col("status") != "valid", F.col(c)).alias(c) for c in raw]
+    target = output_path or scratch_path(spark, "validation")
+    statuses.select("partition", "offset", *kept, "status").write.partitionBy("status").parquet(target)
+    return spark.read.parquet(target).select("partition", "offset", "status")
+
+
+def quarantine(spark: SparkSession, validation_path: str) -> DataFrame:
+    """Records set aside by validation, with their status (partition-pruned read)."""
+    return spark.read.parquet(validation_path).where(F.col("status") != "valid")
 
 
 def valid_records(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -49,13 +59,19 @@ def measurement_quality_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def route_schema_version(
-    spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS, held_path: str | None = None
+    spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS, output_path: str | None = None
 ) -> DataFrame:
-    """Declared version and route per record; held records are set aside unchanged in a side table."""
+    """Declared version and route per record, written once as a table partitioned by route.
+
+    Held records keep their raw value unchanged in the table, so its
+    ``route=held`` partition is the side table of records set aside.
+    """
     routed = Q.route_schema_versions(messages(spark, tables_dir), supported)
-    target = held_path or scratch_path(spark, "held")
-    routed.where(F.col("route") == "held").drop("route").write.mode("append").parquet(target)
-    return routed.select("partition", "offset", "schema_version", "route")
+    raw = ["key", "value", "topic", "timestamp"]
+    kept = [F.when(F.col("route") == "held", F.col(c)).alias(c) for c in raw]
+    target = output_path or scratch_path(spark, "routing")
+    routed.select("partition", "offset", "schema_version", *kept, "route").write.partitionBy("route").parquet(target)
+    return spark.read.parquet(target).select("partition", "offset", "schema_version", "route")
 
 
 def versioned_report(spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS) -> DataFrame:
