@@ -35,6 +35,18 @@ def utc_floor(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)) * F.lit(micros))
 
 
-def format_utc(ts: Column, pattern: str = EVENT_TIME_FORMAT) -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), pattern)
+def format_utc(ts: Column) -> Column:
+    """A timestamp as UTC wall-clock text ``yyyy-MM-dd HH:mm:ss``.
+
+    Built from epoch seconds (the calendar date plus zero-padded hours,
+    minutes and seconds of the day), so no time zone takes part.
+    """
+    secs = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86_400)).cast("int")).cast("string")
+    of_day = F.pmod(secs, F.lit(86_400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("int").cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(of_day / 3600)), two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)), two(F.pmod(of_day, F.lit(60))))
+    return F.when(ts.isNotNull(), F.concat(day, F.lit(" "), clock))

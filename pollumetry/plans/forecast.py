@@ -24,12 +24,13 @@ FEATURES = [f"lag_{i}" for i in range(1, LAGS + 1)] + ["hour", "is_p2"]
 
 
 def forecast_features(prepared: DataFrame) -> DataFrame:
-    """Lagged levels, hour of day and pollutant flag per grid point; rows without full lags dropped."""
+    """Lagged levels, UTC hour of day and pollutant flag per grid point; rows without full lags dropped."""
     w = Window.partitionBy("sensor_id", "pollution_type").orderBy("window_start")
     out = prepared
     for i in range(1, LAGS + 1):
         out = out.withColumn(f"lag_{i}", F.lag("level", i).over(w))
-    out = out.withColumn("hour", F.hour(F.col("window_start")).cast("double")).withColumn(
+    utc_hour = F.floor(F.pmod(F.unix_seconds("window_start"), F.lit(86_400)) / F.lit(3600))
+    out = out.withColumn("hour", utc_hour.cast("double")).withColumn(
         "is_p2", (F.col("pollution_type") == "P2").cast("double")
     )
     return out.where(F.col("lag_3").isNotNull())
