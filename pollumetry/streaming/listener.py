@@ -3,11 +3,14 @@
 The listener runs on the Spark driver and only collects small event
 records (one per micro-batch or lifecycle change); ``flush`` appends them to
 the telemetry store as one DataFrame. Register it before starting queries so
-that their start events are not missed.
+that their start events are not missed. Termination rows carry the time
+they were seen, so a run's duration is the gap between its start and
+termination rows.
 """
 
 from __future__ import annotations
 
+import datetime
 import threading
 import uuid
 
@@ -26,6 +29,11 @@ def _doc_id() -> str:
     return uuid.uuid4().hex[:24]
 
 
+def _now_iso() -> str:
+    """The driver's current time as ISO-8601 UTC text with milliseconds."""
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+
+
 class TelemetryListener(StreamingQueryListener):
     """Collect progress, idle, start, stop and failure events as telemetry documents."""
 
@@ -57,7 +65,7 @@ class TelemetryListener(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         state = "failed" if event.exception else "terminated"
-        self._add((_doc_id(), str(event.runId), None, None, None, None, None, None, state))
+        self._add((_doc_id(), str(event.runId), _now_iso(), None, None, None, None, None, state))
         with self._lock:
             self.terminated.add(str(event.runId))
 

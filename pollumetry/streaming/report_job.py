@@ -59,6 +59,17 @@ def start_report_alert(
     return queries
 
 
+def run_until_either_stops(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
+    """Block until one of the queries stops (or fails), then stop the others."""
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries.values():
+            if q.isActive:
+                q.stop()
+        spark.streams.resetTerminated()
+
+
 def await_all(queries: dict[str, StreamingQuery]) -> None:
     """Wait until every query stops; re-raise the first failure."""
     for q in queries.values():
