@@ -39,7 +39,7 @@ def trend_spikes(
     readings: DataFrame,
     n: int = SPIKE_HISTORY,
     factor: float = SPIKE_FACTOR,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 300,
 ) -> DataFrame:
     """Readings whose level exceeds ``factor`` times the mean of the ``n`` preceding readings.
 
@@ -48,12 +48,15 @@ def trend_spikes(
     a finite level take part. Order within a (sensor, type) series is event
     time, then partition, offset and reading index.
 
-    Each series is cut into event-time chunks. Inside a chunk a sliding
-    window gives the sum and count of up to ``n`` preceding readings. The
+    Each series is cut into event-time chunks (5 minutes by default, so even
+    a sensor sending a third of all messages sorts only minutes of readings
+    per task). Inside a chunk a sliding window gives the sum and count of up
+    to ``n`` preceding readings. The
     first rows of a chunk also need the last readings before it: every chunk
     contributes its last ``n`` levels ("tail"), a window over the tails
     collects, for each chunk end, the ``n`` newest levels so far, and the
-    chunk after it takes that list as its halo.
+    chunk after it takes that list as its halo. A busy series has at most
+    ``n`` tail rows per chunk; a quiet one has few rows to begin with.
     """
     key = ["sensor_id", "pollution_type"]
     order = ["event_time", "partition", "offset", "reading_index"]
