@@ -29,22 +29,15 @@ _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _VERSION_FIELD = T.StructType([T.StructField("schema_version", T.IntegerType())])
 
 
-def validate_measurements(records: DataFrame, strict: bool = False, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
-    """Status of each record: its first failing check, or ``valid``.
+def validation_status(m: F.Column, keys: F.Column | None = None) -> F.Column:
+    """Verdict for a message parsed with the presence schema (``m`` null when not a JSON object).
 
     Checks in order: not a JSON object; a required field absent or null
     (also an empty readings array or a reading without id, value or type);
     a timestamp not in ``yyyy-MM-dd HH:mm:ss``; a reading value that is not a
-    finite decimal number; in strict mode, a top-level field outside the
-    measurement schema. Presence is judged on text, so a field of an
-    unexpected JSON type still counts as present.
+    finite decimal number; with ``keys`` (strict mode), a top-level field
+    outside the measurement schema.
     """
-    keep = list(keep)
-    text = F.col("value").cast("string")
-    keys = [top_level_keys(text).alias("_keys")] if strict else []
-    staged = records.select(*keep, text.alias("_text"), *keys)
-    parsed = parse_json_object(staged, "_text", MEASUREMENT_PRESENCE, "_m")
-    m = F.col("_m")
     arr = m["sensordatavalues"]
     missing = (
         m["id"].isNull()
@@ -65,13 +58,52 @@ def validate_measurements(records: DataFrame, strict: bool = False, keep: Iterab
         .when(bad_time, F.lit("bad_timestamp"))
         .when(bad_value, F.lit("bad_value"))
     )
-    if strict:
+    if keys is not None:
         allowed = F.array(*[F.lit(f) for f in MEASUREMENT_FIELDS])
-        status = status.when(F.size(F.array_except(F.col("_keys"), allowed)) > 0, F.lit("unknown_field"))
-    status = status.otherwise(F.lit("valid"))
+        status = status.when(F.size(F.array_except(keys, allowed)) > 0, F.lit("unknown_field"))
+    return status.otherwise(F.lit("valid"))
+
+
+def validate_measurements(records: DataFrame, strict: bool = False, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
+    """Status of each record: its first failing check (see ``validation_status``), or ``valid``.
+
+    Presence is judged on text, so a field of an unexpected JSON type still
+    counts as present.
+    """
+    keep = list(keep)
+    text = F.col("value").cast("string")
+    keys = [top_level_keys(text).alias("_keys")] if strict else []
+    staged = records.select(*keep, text.alias("_text"), *keys)
+    parsed = parse_json_object(staged, "_text", MEASUREMENT_PRESENCE, "_m")
+    status = validation_status(F.col("_m"), F.col("_keys") if strict else None)
     return parsed.select(*keep, status.alias("status"))
 
 
+def message_facts(records: DataFrame, types: Iterable[str] = ("P1", "P2")) -> DataFrame:
+    """One narrow row per record from a single parse: key, validation status, sensor, time, levels.
+
+    ``levels`` holds the record's readings of ``types`` as (pollution_type,
+    level) in array order. Jobs that need validity, message times and
+    pollution levels of the same records read this instead of parsing three
+    times.
+    """
+    text = F.col("value").cast("string")
+    staged = records.select(F.col("key").cast("string").alias("key"), text.alias("_text"))
+    parsed = parse_json_object(staged, "_text", MEASUREMENT_PRESENCE, "_m")
+    m = F.col("_m")
+    wanted = F.filter(m["sensordatavalues"], lambda r: r["value_type"].isin(list(types)))
+    levels = F.transform(
+        wanted, lambda r: F.struct(r["value_type"].alias("pollution_type"), float_level(r["value"]).alias("level"))
+    )
+    return parsed.select(
+        "key",
+        validation_status(m).alias("status"),
+        m["sensor"]["id"].alias("sensor_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        levels.alias("levels"),
+    )
+
+
 def schema_version(text: F.Column, keys: F.Column) -> F.Column:
     """Declared version: the integer ``schema_version`` field, 1 when absent, null otherwise."""
     declared = F.from_json(text, _VERSION_FIELD, {"mode": "PERMISSIVE"})["schema_version"]

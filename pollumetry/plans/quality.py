@@ -9,9 +9,9 @@ from pollumetry.operators import anomalies as N
 from pollumetry.operators import quality as Q
 from pollumetry.operators import readings as R
 from pollumetry.operators.health import sensor_health
+from pollumetry.operators.registry import sensor_positions
 from pollumetry.operators.windows import windowed_average
 from pollumetry.plans.reports import messages
-from pollumetry.plans.sensors import neighbour_anomalies
 from pollumetry.session import scratch_path
 from pollumetry.sources.tables import SENSOR_REGISTRY, read_table
 
@@ -98,10 +98,16 @@ def ingestion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One health row per sending sensor."""
-    records = messages(spark, tables_dir)
-    statuses = Q.validate_measurements(records, keep=("key",))
-    silences = N.silent_sensors(R.parse_message_keys(records, keep=()), N.SILENCE_GAP_SECONDS)
-    anomalies = neighbour_anomalies(spark, tables_dir)
+    """One health row per sending sensor.
+
+    The messages are parsed once into narrow per-record facts, which are
+    written to the checkpoint folder and feed the validity share, the
+    silences and the window report behind the neighbour check.
+    """
+    facts = Q.message_facts(messages(spark, tables_dir)).checkpoint(eager=True)
+    silences = N.silent_sensors(facts.select("sensor_id", "event_time"), N.SILENCE_GAP_SECONDS)
+    readings = facts.select("sensor_id", "event_time", F.inline("levels"))
+    report = windowed_average(readings)
     registry = read_table(spark, tables_dir, SENSOR_REGISTRY)
-    return sensor_health(statuses, silences, anomalies, registry)
+    anomalies = N.neighbour_anomalies(report, sensor_positions(registry))
+    return sensor_health(facts.select("key", "status"), silences, anomalies, registry)
