@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from pollumetry.operators import anomalies as N

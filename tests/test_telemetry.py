@@ -12,7 +12,6 @@ from pollumetry.plans import telemetry as plans
 from pollumetry.sources.summary_csv import append_summary_csv, parse_summary_lines
 from pollumetry.sources.tables import QUERY_PROGRESS, read_table
 from pollumetry.sources.telemetry import append_telemetry, read_telemetry
-from pollumetry.streaming.listener import TelemetryListener
 
 LINES = [
     ("a.csv", 1, "n_sensors,msg_p_s,p_extra,p_missing,p_wrong,avg_ips,avg_ops,avg_batch_duration"),
