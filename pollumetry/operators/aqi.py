@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.time import utc_floor
@@ -54,3 +54,26 @@ def alert_rate(alerts: DataFrame, bucket_seconds: int = ALERT_BUCKET_SECONDS, li
         "sensors",
         (F.col("alerts") > F.lit(limit)).alias("critical"),
     )
+
+
+def alert_episodes(alerts: DataFrame) -> DataFrame:
+    """Overlapping or touching alert windows of a sensor and pollutant merged into episodes.
+
+    Alerts hold at most one row per (sensor, type, window), so each series'
+    scan is bounded by the number of windows in the time span. An episode
+    starts at a window that begins after the latest end seen so far in its
+    series; a running count of such starts numbers the episodes.
+    """
+    series = ["sensor_id", "pollution_type"]
+    w = Window.partitionBy(*series).orderBy(F.col("window.start"), F.col("window.end"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    starts = alerts.withColumn("_reach", F.max("window.end").over(before)).withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("window.start") > F.col("_reach")), 1).otherwise(0)
+    )
+    numbered = starts.withColumn("episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*series, "episode").agg(
+        F.min("window.start").alias("episode_start"),
+        F.max("window.end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("pollution_level").alias("peak_level"),
+    ).select(*series, "episode_start", "episode_end", "windows", "peak_level")

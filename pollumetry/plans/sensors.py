@@ -27,6 +27,11 @@ def alert_rate(spark: SparkSession, tables_dir: str, bucket_seconds: int = A.ALE
     return A.alert_rate(pollution_alerts(spark, tables_dir), bucket_seconds, limit)
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of overlapping alert windows per sensor and pollutant, with start, end and peak."""
+    return A.alert_episodes(pollution_alerts(spark, tables_dir))
+
+
 def trend_spikes(spark: SparkSession, tables_dir: str, n: int = N.SPIKE_HISTORY, factor: float = N.SPIKE_FACTOR) -> DataFrame:
     """P1/P2 readings far above the mean of the sensor's previous readings of that type."""
     return N.trend_spikes(R.pollution_readings(messages(spark, tables_dir)), n, factor)
