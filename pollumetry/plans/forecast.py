@@ -72,8 +72,13 @@ def evaluate_forecast(spark: SparkSession, model: PipelineModel, test: DataFrame
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the prepared history, written to the checkpoint folder once.
+
+    Fitting and scoring pass over the features several times; without the
+    checkpoint every pass would recompute the whole history preparation.
+    """
     prepared = prepare_history(stored_history(spark, tables_dir), read_table(spark, tables_dir, SENSOR_REGISTRY))
-    return forecast_features(prepared)
+    return forecast_features(prepared).checkpoint(eager=True)
 
 
 def train_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -108,8 +113,8 @@ def score_forecast(spark: SparkSession, tables_dir: str, model_path: str | None
 def forecast_workflow(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare history, split, train, score, and save model and scores under one folder."""
     base = output_dir or scratch_path(spark, "forecast")
-    features = _features(spark, tables_dir)
-    features.write.mode("overwrite").parquet(f"{base}/features")
+    prepared = prepare_history(stored_history(spark, tables_dir), read_table(spark, tables_dir, SENSOR_REGISTRY))
+    forecast_features(prepared).write.mode("overwrite").parquet(f"{base}/features")
     stored = spark.read.parquet(f"{base}/features")
     train, test = split_by_time(stored)
     model = fit_forecast(train)
