@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pollumetry.functions.json import parse_json_object
 from pollumetry.functions.levels import float_level
 from pollumetry.functions.time import parse_event_time
-from pollumetry.schemas import MEASUREMENT, MEASUREMENT_KEYS, MEASUREMENT_READINGS
+from pollumetry.schemas import MEASUREMENT, MEASUREMENT_KEYS, MEASUREMENT_PLACE, MEASUREMENT_READINGS
 
 # Reading types that count as pollution (dust) readings; matched exactly, case included.
 POLLUTANT_TYPES = ("P1", "P2")
@@ -91,6 +91,17 @@ def parse_message_keys(records: DataFrame, keep: Iterable[str] = ("partition", "
     )
 
 
+def message_places(records: DataFrame) -> DataFrame:
+    """Sensor id, event time and location id of every record (a narrow parse)."""
+    m = F.col("_m")
+    parsed = parse_json_object(_with_text(records), "_text", MEASUREMENT_PLACE, "_m")
+    return parsed.select(
+        m["sensor"]["id"].alias("sensor_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        m["location"]["id"].alias("location_id"),
+    )
+
+
 def explode_readings(parsed: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """One row per element of ``readings``; null or empty arrays give no row.
 

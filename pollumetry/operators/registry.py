@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollumetry.operators.joins import broadcast_if_small
+
 
 def latest_registration(registry: DataFrame) -> DataFrame:
     """One row per sensor_id: the registration with the greatest ``registered_at``.
@@ -41,3 +43,34 @@ def sensor_positions(registry: DataFrame) -> DataFrame:
     return latest.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.col("sensor_id").cast("string").alias("sensor_id"), "latitude", "longitude"
     )
+
+
+def move_audit(places: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per sensor: messages, those sent while unregistered, and those whose location id
+    differs from the registration valid at their event time.
+
+    ``places`` holds ``sensor_id, event_time, location_id`` per message. The
+    registry intervals are joined as-of (broadcast after a size check); the
+    counts combine partially before the shuffle on the sensor.
+    """
+    reg = broadcast_if_small(
+        registration_intervals(registry).select(
+            "reg_sensor_id", "valid_from", "valid_to", F.col("location_id").alias("reg_location_id")
+        )
+    )
+    timed = places.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+    cond = (
+        (F.col("sensor_id") == reg["reg_sensor_id"])
+        & (reg["valid_from"] <= F.col("event_time"))
+        & (reg["valid_to"].isNull() | (F.col("event_time") < reg["valid_to"]))
+    )
+    joined = timed.join(reg, cond, "left")
+    unregistered = F.col("reg_sensor_id").isNull()
+    mismatch = ~unregistered & ~F.col("location_id").eqNullSafe(F.col("reg_location_id"))
+    return joined.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(unregistered.cast("long")).alias("unregistered_messages"),
+        F.sum(mismatch.cast("long")).alias("location_mismatches"),
+        F.min(F.when(mismatch, F.col("event_time"))).alias("first_mismatch_at"),
+        F.countDistinct("location_id").alias("message_locations"),
+    )

@@ -9,7 +9,7 @@ from pollumetry.operators import anomalies as N
 from pollumetry.operators import quality as Q
 from pollumetry.operators import readings as R
 from pollumetry.operators.health import sensor_health
-from pollumetry.operators.registry import sensor_positions
+from pollumetry.operators.registry import move_audit, sensor_positions
 from pollumetry.operators.windows import windowed_average
 from pollumetry.plans.reports import messages
 from pollumetry.session import scratch_path
@@ -80,6 +80,19 @@ def versioned_report(spark: SparkSession, tables_dir: str, supported: tuple[int,
     return windowed_average(Q.versioned_pollution_readings(routed, supported))
 
 
+def report_by_resolved_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window report with each reading at its event time, or its ingestion time when that is missing."""
+    readings = R.pollution_readings(messages(spark, tables_dir), keep=("timestamp",))
+    resolved = readings.withColumn("event_time", F.coalesce("event_time", "timestamp"))
+    return windowed_average(resolved)
+
+
+def sensor_move_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: messages sent unregistered or from a location other than the registered one."""
+    places = R.message_places(messages(spark, tables_dir))
+    return move_audit(places, read_table(spark, tables_dir, SENSOR_REGISTRY))
+
+
 def schema_drift_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per declared version and set of top-level fields."""
     return Q.schema_drift_census(messages(spark, tables_dir))

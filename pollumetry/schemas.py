@@ -89,6 +89,15 @@ MEASUREMENT_KEYS = T.StructType(
     ]
 )
 
+# Where a message says it was sent from: sensor id, time and location id.
+MEASUREMENT_PLACE = T.StructType(
+    [
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("location", T.StructType([T.StructField("id", T.IntegerType())])),
+        T.StructField("sensor", T.StructType([T.StructField("id", T.StringType())])),
+    ]
+)
+
 # Every field as text: used by validation, where a field only has to be present.
 MEASUREMENT_PRESENCE = T.StructType(
     [
