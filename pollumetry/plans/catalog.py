@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = (reports, sensors, quality, history, forecast, telemetry, perturb, streams)
 
 # Functions with the job signature that serve other jobs rather than answer a question.
-_HELPERS = {"messages", "stored_history", "valid_records", "wait_for_idle"}
+_HELPERS = {"messages", "stored_history", "valid_records", "wait_for_idle", "results_table"}
 
 
 def _is_job(obj) -> bool:

@@ -37,8 +37,17 @@ def sensor_registry_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The results table built from the result topic records."""
-    return ingest_results(spark, tables_dir)
+    """The history rows: the newest report per sensor, type and window, as the results table holds them.
+
+    Computed from the result records directly; a deployment that keeps the
+    results table (``ingest_results``) reads it with ``results_table``.
+    """
+    return H.latest_results(result_decode(spark, tables_dir)).select(*H.HISTORY_COLUMNS)
+
+
+def results_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """An existing results table, pruned to the history columns (``window_date`` partitions prune)."""
+    return spark.read.parquet(table_path).select(*H.HISTORY_COLUMNS)
 
 
 def enrich_history(spark: SparkSession, tables_dir: str) -> DataFrame:
