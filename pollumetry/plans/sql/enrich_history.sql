@@ -1,7 +1,7 @@
 -- History joined to the registration valid at each window start.
 WITH history AS (
     SELECT * FROM (WITH dec AS (
-        SELECT "partition", "offset", "timestamp" AS published_at,
+        SELECT "partition", "offset", timezone('UTC', "timestamp") AS published_at,
                json_extract_string(decode(value), '$.sensor_id') AS sensor_id,
                json_extract_string(decode(value), '$.pollution_type') AS pollution_type,
                TRY_CAST(json_extract(decode(value), '$.pollution_level') AS DOUBLE) AS pollution_level,
@@ -18,7 +18,7 @@ WITH history AS (
     ) = 1
     )
 ), reg AS (
-    SELECT DISTINCT CAST(sensor_id AS VARCHAR) AS rid, registered_at, location_id, latitude, longitude, altitude,
+    SELECT DISTINCT CAST(sensor_id AS VARCHAR) AS rid, timezone('UTC', registered_at) AS registered_at, location_id, latitude, longitude, altitude,
            upper(trim(country)) AS country, sensor_type, indoor
     FROM sensor_registry
 ), cand AS (

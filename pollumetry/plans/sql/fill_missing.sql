@@ -1,7 +1,7 @@
 -- Each series on a 5-minute grid of window starts, gaps filled with the last finite level.
 WITH history AS (
     SELECT * FROM (WITH dec AS (
-        SELECT "partition", "offset", "timestamp" AS published_at,
+        SELECT "partition", "offset", timezone('UTC', "timestamp") AS published_at,
                json_extract_string(decode(value), '$.sensor_id') AS sensor_id,
                json_extract_string(decode(value), '$.pollution_type') AS pollution_type,
                TRY_CAST(json_extract(decode(value), '$.pollution_level') AS DOUBLE) AS pollution_level,

@@ -1,6 +1,6 @@
 -- Newest report record per sensor, type and window: latest publish time, then partition, then offset.
 WITH dec AS (
-    SELECT "partition", "offset", "timestamp" AS published_at,
+    SELECT "partition", "offset", timezone('UTC', "timestamp") AS published_at,
            json_extract_string(decode(value), '$.sensor_id') AS sensor_id,
            json_extract_string(decode(value), '$.pollution_type') AS pollution_type,
            TRY_CAST(json_extract(decode(value), '$.pollution_level') AS DOUBLE) AS pollution_level,

@@ -1,6 +1,6 @@
 -- Result-topic records with their report JSON parsed; window bounds read as UTC.
 WITH rec AS (
-    SELECT topic, "partition", "offset", "timestamp" AS published_at, decode(value) AS v FROM result_records
+    SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS published_at, decode(value) AS v FROM result_records
 ), obj AS (
     SELECT topic, "partition", "offset", published_at, json_valid(v) AND json_type(v) = 'OBJECT' AS ok,
            CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS v

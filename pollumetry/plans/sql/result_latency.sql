@@ -1,6 +1,6 @@
 -- Seconds from the newest contributing event, and from its ingestion, to each published report record.
 WITH res AS (
-    SELECT topic, "partition", "offset", "timestamp" AS published_at,
+    SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS published_at,
            json_extract_string(decode(value), '$.sensor_id') AS sensor_id,
            json_extract_string(decode(value), '$.pollution_type') AS pollution_type,
            try_strptime(json_extract_string(decode(value), '$.window.start'), '%Y-%m-%dT%H:%M:%S.%gZ') AS ws,
@@ -8,7 +8,7 @@ WITH res AS (
     FROM result_records
     WHERE topic = 'report' AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
 ), msg AS (
-    SELECT "timestamp" AS ingested_at, decode(value) AS v FROM sensor_messages
+    SELECT timezone('UTC', "timestamp") AS ingested_at, decode(value) AS v FROM sensor_messages
 ), arr AS (
     SELECT ingested_at, v, json_extract(v, '$.sensordatavalues') AS a
     FROM msg WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.sensordatavalues') = 'ARRAY'

@@ -1,6 +1,6 @@
 -- Records per declared schema version and sorted set of top-level fields.
 WITH m AS (
-    SELECT "timestamp" AS ts, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS v
+    SELECT timezone('UTC', "timestamp") AS ts, CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS v
     FROM sensor_messages
 ), t AS (
     SELECT ts,
