@@ -17,7 +17,6 @@ from pollumetry.operators.joins import broadcast_if_small
 from pollumetry.operators.registry import registration_intervals
 from pollumetry.schemas import REPORT_JSON
 
-SERIES = ["sensor_id", "pollution_type"]
 HISTORY_COLUMNS = ["sensor_id", "pollution_type", "window_start", "window_end", "pollution_level", "published_at"]
 
 # Outlier fence: k interquartile ranges beyond the quartiles.
@@ -153,27 +152,24 @@ def enrich_history(history: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _series_join(df: DataFrame, stats: DataFrame) -> DataFrame:
-    cond = (df["sensor_id"].eqNullSafe(stats["s_sensor_id"])) & (df["pollution_type"].eqNullSafe(stats["s_type"]))
-    return df.join(stats, cond, "inner").drop("s_sensor_id", "s_type")
-
-
-def _series_stats(df: DataFrame, *aggs: F.Column) -> DataFrame:
-    return df.groupBy(F.col("sensor_id").alias("s_sensor_id"), F.col("pollution_type").alias("s_type")).agg(*aggs)
+def _series() -> Window:
+    """The whole series of a row; a null sensor id forms its own series."""
+    return Window.partitionBy("sensor_id", "pollution_type")
 
 
 def remove_outliers(history: DataFrame, k: float = OUTLIER_K) -> DataFrame:
     """Keep finite levels within ``k`` interquartile ranges of their series' quartiles.
 
     Quartiles are exact (linear interpolation between order statistics),
-    computed per series and joined back.
+    computed over each series with a window aggregate: one shuffle on the
+    series, whose size is bounded by the windows in the time span.
     """
     finite = history.where(_finite("pollution_level"))
-    q = _series_stats(finite, F.percentile("pollution_level", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    joined = _series_join(finite, q)
+    q = F.percentile("pollution_level", F.array(F.lit(0.25), F.lit(0.75))).over(_series())
+    with_q = finite.withColumn("_q", q)
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     iqr = q3 - q1
-    kept = joined.where(
+    kept = with_q.where(
         (F.col("pollution_level") >= q1 - F.lit(k) * iqr) & (F.col("pollution_level") <= q3 + F.lit(k) * iqr)
     )
     return kept.drop("_q")
@@ -247,13 +243,15 @@ def fill_missing(history: DataFrame, step_seconds: int = FILL_STEP_SECONDS, extr
 def normalize(history: DataFrame, level_col: str = "pollution_level") -> DataFrame:
     """Z-score of each finite level within its series (null sensor forms its own series).
 
-    z is null when the series has one row or no spread.
+    z is null when the series has one row or no spread. Mean and deviation
+    are window aggregates over the series, so the rows are shuffled once.
     """
     finite = history.where(_finite(level_col))
-    stats = _series_stats(finite, F.avg(level_col).alias("_mean"), F.stddev_samp(level_col).alias("_sd"))
-    joined = _series_join(finite, stats)
+    mean = F.avg(level_col).over(_series())
+    sd = F.stddev_samp(level_col).over(_series())
+    staged = finite.withColumn("_mean", mean).withColumn("_sd", sd)
     z = F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0), (F.col(level_col) - F.col("_mean")) / F.col("_sd"))
-    return joined.withColumn("z", z).drop("_mean", "_sd")
+    return staged.withColumn("z", z).drop("_mean", "_sd")
 
 
 def train_test_split(history: DataFrame, cutoff_us: int) -> DataFrame:
