@@ -237,8 +237,10 @@ def neighbour_pairs(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM
     """Pairs of distinct sensors within ``radius_km``, found through a 3-D grid on the unit sphere.
 
     Each sensor is matched only against sensors in its own and the 26
-    adjacent cells, so the work grows with local density, not with the
-    square of the sensor count.
+    adjacent cells (edge at least the radius' chord), so candidates are a
+    constant factor more than the pairs within the radius, which the
+    neighbour definition needs anyway; the square of the sensor count never
+    appears. Positions come from the registry, one row per sensor.
     """
     cell = chord_cell_size(radius_km)
     pos = positions.withColumn("cell", unit_vector_cell(F.col("latitude"), F.col("longitude"), cell))
