@@ -73,3 +73,16 @@ def test_listener_records_batches_and_lifecycle(spark, small_dir):
     assert states.count("started") == 2 and states.count("terminated") == 2
     progress = events.where(F.col("state").isNull())
     assert progress.count() >= 2 and progress.agg(F.sum("numInputRows")).first()[0] >= 2 * 777
+
+
+def test_benchmark_summary_appends_runs_and_nothing_without_progress(spark, tables_dir):
+    import time as clock
+
+    folder = tempfile.mkdtemp(prefix="bench-csv-") + "/summary"
+    rows = plans.benchmark_summary(spark, tables_dir, msg_p_s=250, csv_dir=folder)
+    expected = plans.run_summary(spark, tables_dir, msg_p_s=250)
+    assert_same_rows(spark_rows(rows), spark_rows(expected))
+    far_future = 4_102_444_800_000_000
+    start = clock.monotonic()
+    assert plans.benchmark_summary(spark, tables_dir, since_us=far_future, csv_dir=folder).count() == 0
+    assert clock.monotonic() - start < 30
