@@ -86,3 +86,20 @@ def test_benchmark_summary_appends_runs_and_nothing_without_progress(spark, tabl
     start = clock.monotonic()
     assert plans.benchmark_summary(spark, tables_dir, since_us=far_future, csv_dir=folder).count() == 0
     assert clock.monotonic() - start < 30
+
+
+def test_raw_summary_files_parse_like_lines(spark):
+    from pollumetry.sources.summary_csv import read_summary_files
+
+    folder = tempfile.mkdtemp(prefix="raw-csv-")
+    by_file: dict[str, list[tuple[int, str]]] = {}
+    for name, no, line in LINES:
+        by_file.setdefault(name, []).append((no, line))
+    for name, numbered in by_file.items():
+        text = "\n".join(line for _, line in sorted(numbered)) + "\n"
+        with open(f"{folder}/{name}", "w") as handle:
+            handle.write(text)
+    got = {(r.file_name, r.line_no): r for r in read_summary_files(spark, folder).collect()}
+    expected = {(r.file_name, r.line_no): r for r in parse_summary_lines(
+        spark.createDataFrame(LINES, "file_name string, line_no int, line string")).collect()}
+    assert got == expected
