@@ -13,6 +13,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollumetry.operators.readings import pollution_readings
+from pollumetry.plans.reports import messages
 from pollumetry.session import scratch_path
 from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_MESSAGES, table_stream_path
 from pollumetry.sources.telemetry import read_telemetry
@@ -85,6 +87,16 @@ def results_ingest_stream(spark: SparkSession, tables_dir: str, source: str | No
     )
 
 
+def result_latency_stream(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
+    """Result latency computed as report records stream in, against the message readings; read back."""
+    work = scratch_path(spark, "latency-stream")
+    readings = pollution_readings(messages(spark, tables_dir), keep=("timestamp",))
+    landing.start_result_latency(
+        spark, source or table_stream_path(tables_dir, RESULT_RECORDS), readings, f"{work}/out", f"{work}/checkpoint", source_options
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
+
+
 def silent_sensors_stream(spark: SparkSession, tables_dir: str, source: str | None = None, gap_seconds: int = 1800) -> DataFrame:
     """Silences detected by per-sensor state with an event-time timeout, as emitted."""
     from pollumetry.sources.transport import read_stream

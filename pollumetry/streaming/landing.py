@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollumetry.functions.time import utc_date
-from pollumetry.operators.history import decode_results, latest_results, merge_results
+from pollumetry.operators.history import decode_results, latest_results, merge_results, result_latency
 from pollumetry.operators.readings import parse_message_keys
 from pollumetry.sources.transport import read_stream
 
@@ -87,3 +87,37 @@ def start_results_ingest(
         .foreachBatch(results_merger(spark, table_path))
         .start()
     )
+
+
+def latency_writer(readings: DataFrame, sink_path: str):
+    """``foreachBatch`` body: latency of the batch's report records against the readings, one folder per batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result_latency(decode_results(batch), readings).write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+
+    return write
+
+
+def start_result_latency(
+    spark: SparkSession,
+    source: str,
+    readings: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    source_options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Latency of each published report record as it arrives, joined to the readings table.
+
+    ``readings`` (``sensor_id, pollution_type, event_time, timestamp``) is a
+    table, re-read by every micro-batch, so records published later see the
+    readings landed since. Each record is scored in exactly one micro-batch,
+    so the sink holds one row per record, as the batch job computes it.
+    """
+    stream = read_stream(spark, source, options=source_options).where(F.col("topic") == "report")
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(latency_writer(readings, sink_path))
+        .start()
+    )

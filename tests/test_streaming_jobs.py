@@ -86,3 +86,18 @@ def test_batch_inference_applies_the_callers_function(spark, tables_dir):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == table.where("topic = 'report'").count()
     assert out.where(~F.col("predicted_level").eqNullSafe(F.col("pollution_level") * 2)).count() == 0
+
+
+def test_latency_stream_equals_batch(spark, tables_dir):
+    from pollumetry.operators.readings import pollution_readings
+    from pollumetry.sources.tables import SENSOR_MESSAGES
+
+    results = read_table(spark, tables_dir, RESULT_RECORDS)
+    folder = tempfile.mkdtemp(prefix="latency-src-")
+    results.repartitionByRange(4, "timestamp").write.parquet(f"{folder}/files")
+    readings = pollution_readings(read_table(spark, tables_dir, SENSOR_MESSAGES), keep=("timestamp",))
+    work = tempfile.mkdtemp(prefix="latency-")
+    landing.start_result_latency(spark, f"{folder}/files", readings, f"{work}/out", f"{work}/ck", {"maxFilesPerTrigger": "1"}).awaitTermination()
+    got = spark.read.parquet(f"{work}/out").drop("batch_id")
+    expected = H.result_latency(H.decode_results(results), readings)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
