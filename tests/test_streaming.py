@@ -93,3 +93,18 @@ def test_raw_landing_lands_every_record_once(spark):
     landed = spark.read.parquet(f"{work}/table")
     assert landed.count() == sum(len(b) for b in batches)
     assert landed.select("partition", "offset").distinct().count() == landed.count()
+
+
+def test_job_stops_when_either_sink_stops(spark):
+    import threading
+
+    source = write_batches(spark, sample_batches())
+    work = tempfile.mkdtemp(prefix="either-")
+    queries = report_job.start_report_alert(spark, source, work, trigger={"processingTime": "1 second"})
+    stopper = threading.Timer(3.0, queries["alert"].stop)
+    stopper.start()
+    try:
+        report_job.run_until_either_stops(spark, queries)
+    finally:
+        stopper.cancel()
+    assert not queries["report"].isActive and not queries["alert"].isActive
