@@ -117,8 +117,10 @@ def merge_results(spark: SparkSession, new_rows: DataFrame, table_path: str) ->
         merged = merged.checkpoint(eager=True)
     else:
         merged = _reduce_latest(dated.drop("window_date")).withColumn("window_date", utc_date(F.col("window_start")))
+    # Range partitioning keeps each task on one or two dates (few files per
+    # date) while sampling splits a busy date over several tasks.
     (
-        merged.repartition("window_date")
+        merged.repartitionByRange("window_date", "sensor_id", "pollution_type", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date")
