@@ -103,3 +103,10 @@ def test_raw_summary_files_parse_like_lines(spark):
     expected = {(r.file_name, r.line_no): r for r in parse_summary_lines(
         spark.createDataFrame(LINES, "file_name string, line_no int, line string")).collect()}
     assert got == expected
+
+
+def test_summary_parsing_same_for_any_chunk(spark):
+    lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
+    base = sorted(map(repr, parse_summary_lines(lines).collect()))
+    for chunk in (1, 2, 3):
+        assert sorted(map(repr, parse_summary_lines(lines, chunk_lines=chunk).collect())) == base
