@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension tables up to this many rows are shipped to every executor instead of shuffled.
+# Registry, band and sensor-pair rows are narrow (under 100 bytes), so this stays in the tens of MB.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
