@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The row count is measured with a bounded scan (``limit(max_rows + 1)``),
@@ -18,6 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     larger side is returned unchanged and Spark plans a shuffle join, with
     adaptive execution splitting skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if df.limit(bound + 1).count() <= bound:
         return F.broadcast(df)
     return df
