@@ -44,3 +44,21 @@ def encode_records(rows: DataFrame, value_col: str = "value", key_col: str | Non
     """Project rows to transport columns ``key`` (may be null) and ``value`` as UTF-8 bytes."""
     key = F.col(key_col).cast("string").cast("binary") if key_col else F.lit(None).cast("binary")
     return rows.select(key.alias("key"), F.col(value_col).cast("string").cast("binary").alias("value"))
+
+
+def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Read a topic's records in batch: all of a Kafka topic, or a folder of transport records."""
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("endingOffsets", "latest")
+        return spark.read.format("kafka").option("subscribe", source).options(**opts).load()
+    return spark.read.format(fmt).schema(TRANSPORT).options(**opts).load(source)
+
+
+def publish(records: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Publish ``key``/``value`` records: to Kafka topic ``target``, or appended to a folder of records."""
+    if fmt == "kafka":
+        records.select("key", "value").write.format("kafka").options(**(options or {})).option("topic", target).save()
+        return
+    records.write.mode("append").format(fmt).options(**(options or {})).save(target)

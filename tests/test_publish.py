@@ -51,3 +51,17 @@ def test_json_array_files_read_as_parsed_rows(spark, tables_dir):
     expected = parse_measurements(table, keep=()).where(
         " OR ".join(f"{c} IS NOT NULL" for c in PARSED_COLUMNS))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_publish_and_read_topic_folder(spark, tables_dir):
+    from pollumetry.sources.transport import publish, read_topic
+
+    table = read_table(spark, tables_dir, SENSOR_MESSAGES)
+    keyed = keyed_records(table)
+    folder = tempfile.mkdtemp(prefix="topic-") + "/measurements"
+    rows = keyed.select("key", "value", F.lit("measurements").alias("topic"), "partition", "offset",
+                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    publish(rows, folder)
+    back = read_topic(spark, folder)
+    assert back.count() == keyed.count()
+    assert_same_rows(spark_rows(parse_measurements(back)), spark_rows(parse_measurements(rows)))
