@@ -70,3 +70,17 @@ def test_neighbour_anomalies_match_brute_force(spark, tables_dir):
     from compare import canon
     assert_same_rows(got, [tuple(canon(v) for v in e) for e in expected])
     assert len(expected) > 0
+
+
+def test_chunked_scans_hold_with_one_hot_sensor(spark, messages):
+    from pollumetry.operators import perturb as G
+
+    keep = ("topic", "timestamp", "timestampType")
+    hot = G.rekey_sensors(G.prepare(messages, keep=keep), n=1, seed=3)
+    records = hot.select("key", hot["value"].cast("binary").alias("value"), *keep[:1], "partition", "offset", *keep[1:])
+    readings = R.pollution_readings(records)
+    assert readings.select("sensor_id").distinct().count() <= 2
+    base = spark_rows(N.trend_spikes(readings, chunk_seconds=30 * 86400))
+    assert_same_rows(spark_rows(N.trend_spikes(readings, chunk_seconds=120)), base)
+    parsed = R.parse_message_keys(records, keep=())
+    assert_same_rows(spark_rows(N.silent_sensors(parsed, chunk_seconds=3600)), spark_rows(N.silent_sensors(parsed, chunk_seconds=30 * 86400)))
