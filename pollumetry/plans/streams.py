@@ -28,10 +28,20 @@ def messages_stream_path(tables_dir: str) -> str:
     return table_stream_path(tables_dir, SENSOR_MESSAGES)
 
 
-def report_alert_stream(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
-    """The report/alert job in complete mode; final content of both sinks."""
+def report_alert_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The report/alert job in complete mode; final content of both sinks.
+
+    ``work_dir`` holds the sinks and checkpoints; pass the same folder again
+    to resume where the last run stopped.
+    """
     return report_job.run_until_drained(
-        spark, source or messages_stream_path(tables_dir), scratch_path(spark, "report-alert"), "complete", source_options
+        spark, source or messages_stream_path(tables_dir), work_dir or scratch_path(spark, "report-alert"), "complete", source_options
     )
 
 
@@ -61,25 +71,43 @@ def report_stream_restart(
     )
 
 
-def alert_rate_stream(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
+def alert_rate_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Alert rate kept up to date over the message stream; final buckets (critical ones also signalled)."""
-    work = scratch_path(spark, "alert-rate")
+    work = work_dir or scratch_path(spark, "alert-rate")
     monitors.run_alert_rate_stream(spark, source or messages_stream_path(tables_dir), work, source_options=source_options).awaitTermination()
     return monitors.latest_buckets(spark, work)
 
 
-def raw_landing(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
+def raw_landing(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Raw records landed in a table partitioned by ingestion date, read back."""
-    work = scratch_path(spark, "landing")
+    work = work_dir or scratch_path(spark, "landing")
     landing.start_raw_landing(
         spark, source or messages_stream_path(tables_dir), f"{work}/table", f"{work}/checkpoint", source_options
     ).awaitTermination()
     return spark.read.parquet(f"{work}/table").select(*landing.LANDED_COLUMNS)
 
 
-def results_ingest_stream(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
+def results_ingest_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Report records merged batch by batch into the results table, read back."""
-    work = scratch_path(spark, "results-stream")
+    work = work_dir or scratch_path(spark, "results-stream")
     landing.start_results_ingest(
         spark, source or table_stream_path(tables_dir, RESULT_RECORDS), f"{work}/table", f"{work}/checkpoint", source_options
     ).awaitTermination()
