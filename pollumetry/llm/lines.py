@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -27,7 +28,7 @@ CHARS_AT_ONCE, REMEMBERED_LINES = 1 << 20, 500_000
 BLOCK_LINES = 64
 # Lines compared by one call; blocks of several keys share it.
 LINES_AT_ONCE = 2000
-# Cells of the filter that picks the lines to verify: 2 MB in every task.
+# Cells of the filters that pick shared segments and the lines to verify: a byte each in every task.
 FILTER_CELLS = 1 << 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -152,8 +153,20 @@ def line_places(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(listed, "line long, row long, place int, first boolean")
 
 
-def segment_index(docs: DataFrame) -> DataFrame:
-    """``key`` and ``line`` for all segments under which lines are indexed and probed; a task skips lines it has just seen."""
+def cell_filter(df: DataFrame, column: str) -> Broadcast:
+    """Marks, for every task, the cells that the numbers in ``column`` fall into; its size does not depend on their count."""
+    cells = df.select(F.pmod(column, F.lit(FILTER_CELLS)).alias("cell")).groupBy(F.shiftright("cell", 5).alias("word"))
+    masks = cells.agg(F.bit_or(F.expr("shiftleft(1L, cast(cell % 32 as int))")).alias("mask")).toPandas()
+    table = np.zeros(FILTER_CELLS // 32, np.int64)
+    table[masks["word"].to_numpy(np.int64)] = masks["mask"]
+    return df.sparkSession.sparkContext.broadcast(np.unpackbits(table.astype("<u4").view(np.uint8), bitorder="little"))
+
+
+def segment_index(docs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """``key`` and ``line`` for all segments under which lines are indexed and probed, or those whose cells are ``wanted``.
+
+    A task skips lines it has just seen.
+    """
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -162,6 +175,9 @@ def segment_index(docs: DataFrame) -> DataFrame:
 
         def keyed() -> pa.RecordBatch:
             numbers, keys = segment_keys(lines)
+            if wanted is not None:
+                found = wanted.value[keys % FILTER_CELLS] == 1
+                numbers, keys = numbers[found], keys[found]
             identity = np.array([line_hash(line) for line in lines], np.int64)
             return pa.record_batch([pa.array(keys), pa.array(identity[numbers])], ["key", "line"])
 
@@ -184,12 +200,8 @@ def segment_index(docs: DataFrame) -> DataFrame:
 
 
 def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line`` and ``text`` of the lines in ``wanted``; a bit mask of fixed size keeps the others from being shuffled."""
-    masks = wanted.select(F.pmod("line", F.lit(FILTER_CELLS)).alias("cell")).groupBy(F.shiftright("cell", 5).alias("word"))
-    masks = masks.agg(F.bit_or(F.expr("shiftleft(1L, cast(cell % 32 as int))")).alias("mask")).toPandas()
-    table = np.zeros(FILTER_CELLS // 32, np.int64)
-    table[masks["word"].to_numpy(np.int64)] = masks["mask"]
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.astype("<u4").view(np.uint8), bitorder="little").tobytes())
+    """``line`` and ``text`` of the lines in ``wanted``; a filter keeps most others from being shuffled."""
+    shared = cell_filter(wanted, "line")
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = shared.value
@@ -236,9 +248,8 @@ def near_lines(docs: DataFrame) -> DataFrame:
     a segment common to very many lines is spread over tasks; each task returns
     the links that join its lines, not all its pairs.
     """
-    index = segment_index(docs)
-    shared = stored(index.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least <> most").select("key"), "shared-segments")
-    members = stored(index.join(shared, "key").distinct(), "segment-members")
+    shared = stored(segment_index(docs).groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least <> most").select("key"), "shared-segments")
+    members = stored(segment_index(docs, cell_filter(shared, "key")).join(shared, "key").distinct(), "segment-members")
     texts = stored(line_texts(docs, members.select("line").distinct()), "line-texts")
     sizes = stored(members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")), "segment-sizes")
     own = F.pmod(F.xxhash64("line"), "blocks").cast("int").alias("own")
@@ -287,5 +298,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names]
             yield pa.record_batch([*columns, pa.array(counts, pa.int32())], [*names, "removed_lines"])
 
-    marked = docs.join(removed.select(F.col("row").alias("row__"), F.col("places").alias("places__")), F.col("doc_id").cast("long") == F.col("row__"), "left").drop("row__")
+    marked = docs.join(removed.select(F.col("row").alias("row__"), F.col("places").alias("places__")).hint("merge"), F.col("doc_id").cast("long") == F.col("row__"), "left").drop("row__")
     return marked.mapInArrow(cut, docs.select("*", F.lit(0).alias("removed_lines")).schema)
