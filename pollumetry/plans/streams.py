@@ -150,8 +150,11 @@ def batch_inference(spark: SparkSession, tables_dir: str, source: str | None = N
     return spark.read.parquet(f"{work}/out")
 
 
-def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = None, timeout_s: float = 30.0) -> DataFrame:
-    """Run the report/alert job with a telemetry listener and return the recorded events."""
+def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = None, timeout_s: float = 300.0) -> DataFrame:
+    """Run the report/alert job with a telemetry listener and return all recorded events.
+
+    Fails if the events of a stopped query have not arrived after ``timeout_s``.
+    """
     work = scratch_path(spark, "events")
     listener = TelemetryListener()
     spark.streams.addListener(listener)
@@ -160,7 +163,9 @@ def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = N
         report_job.await_all(queries)
         run_ids = {str(q.runId) for q in queries.values()}
         deadline = time.monotonic() + timeout_s
-        while not run_ids <= listener.terminated and time.monotonic() < deadline:
+        while not run_ids <= listener.terminated:
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no termination event of {run_ids - listener.terminated} after {timeout_s} s")
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(listener)

@@ -16,6 +16,7 @@ from pollumetry.operators.readings import parse_message_keys
 from pollumetry.operators.windows import threshold_alerts
 from pollumetry.sources.transport import read_stream
 from pollumetry.streaming.report_job import report_and_alerts
+from pollumetry.streaming.sinks import last_finished, mark_finished
 
 
 def alert_rate_writer(spark: SparkSession, work_dir: str, bucket_seconds: int, limit: int):
@@ -39,6 +40,7 @@ def alert_rate_writer(spark: SparkSession, work_dir: str, bucket_seconds: int, l
         fresh.select("bucket_start", "bucket_end", "alerts").write.mode("overwrite").parquet(
             f"{work_dir}/signals/batch_id={batch_id}"
         )
+        mark_finished(spark, f"{work_dir}/buckets", batch_id)
 
     return write
 
@@ -67,11 +69,12 @@ def run_alert_rate_stream(
 def latest_buckets(spark: SparkSession, work_dir: str) -> DataFrame:
     """The bucket table of the newest micro-batch."""
     rows = spark.read.parquet(f"{work_dir}/buckets")
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return rows.where(F.col("batch_id") == F.lit(last_finished(spark, f"{work_dir}/buckets"))).drop("batch_id")
 
 
-SILENCE_OUTPUT = "sensor_id string, silent_from timestamp, silent_until timestamp, gap_s long"
+# Times pass through Python as epoch microseconds, which no session zone shifts.
+SILENCE_OUTPUT = "sensor_id string, from_us long, until_us long, gap_s long"
+SILENCE_COLUMNS = ["sensor_id", "from_us", "until_us", "gap_s"]
 SILENCE_STATE = "last_us long, silent boolean"
 
 
@@ -89,24 +92,22 @@ def silence_tracker(gap_seconds: int):
         out = []
         if state.hasTimedOut:
             last_us, _ = state.get
-            out.append((sensor, pd.Timestamp(last_us, unit="us"), None, None))
+            out.append((sensor, last_us, None, None))
             state.update((last_us, True))
-            yield pd.DataFrame(out, columns=["sensor_id", "silent_from", "silent_until", "gap_s"])
+            yield pd.DataFrame(out, columns=SILENCE_COLUMNS).astype({c: "Int64" for c in SILENCE_COLUMNS[1:]})
             return
-        times = sorted(
-            int(t) for pdf in batches for t in (pdf["event_time"].astype("int64") // 1_000) if pd.notna(t)
-        )
+        times = sorted(int(t) for pdf in batches for t in pdf["event_us"])
         last_us, silent = state.get if state.exists else (None, False)
         for t in times:
             if last_us is not None and t > last_us:
                 if t - last_us > gap_us:
-                    out.append((sensor, pd.Timestamp(last_us, unit="us"), pd.Timestamp(t, unit="us"), (t - last_us) // 1_000_000))
+                    out.append((sensor, last_us, t, (t - last_us) // 1_000_000))
                 last_us = t
             elif last_us is None:
                 last_us = t
         state.update((last_us, False))
         state.setTimeoutTimestamp(last_us // 1_000 + gap_seconds * 1_000)
-        yield pd.DataFrame(out, columns=["sensor_id", "silent_from", "silent_until", "gap_s"])
+        yield pd.DataFrame(out, columns=SILENCE_COLUMNS).astype({c: "Int64" for c in SILENCE_COLUMNS[1:]})
 
     return track
 
@@ -114,11 +115,12 @@ def silence_tracker(gap_seconds: int):
 def silent_sensor_stream(records: DataFrame, gap_seconds: int = 1800, lateness: str = "5 minutes") -> DataFrame:
     """Streaming silences per sensor, from parsed message times with an event-time timeout."""
     parsed = parse_message_keys(records, keep=())
-    times = parsed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time")
-    return (
+    times = parsed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select("sensor_id", "event_time", F.unix_micros("event_time").alias("event_us"))
+    silences = (
         times.withWatermark("event_time", lateness)
         .groupBy("sensor_id")
         .applyInPandasWithState(
             silence_tracker(gap_seconds), SILENCE_OUTPUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
+    return silences.select("sensor_id", F.timestamp_micros("from_us").alias("silent_from"), F.timestamp_micros("until_us").alias("silent_until"), "gap_s")

@@ -60,14 +60,15 @@ def start_report_alert(
 
 
 def run_until_either_stops(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
-    """Block until one of the queries stops (or fails), then stop the others."""
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        for q in queries.values():
-            if q.isActive:
-                q.stop()
-        spark.streams.resetTerminated()
+    """Block until one of these queries stops, then stop the others; a failure is raised again."""
+    while all(q.isActive for q in queries.values()):
+        time.sleep(0.2)
+    stopped = [q for q in queries.values() if not q.isActive]
+    for q in queries.values():
+        if q.isActive:
+            q.stop()
+    for q in stopped:
+        q.awaitTermination()
 
 
 def await_all(queries: dict[str, StreamingQuery]) -> None:

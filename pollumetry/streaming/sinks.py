@@ -20,11 +20,27 @@ from pollumetry.schemas import REPORT_JSON
 REPORT_ROW_SCHEMA = "sensor_id string, pollution_type string, pollution_level double, window struct<start:timestamp,end:timestamp>"
 
 
+def mark_finished(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record beside a sink that a micro-batch was written, whether or not it had rows."""
+    spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{path.rstrip('/')}-finished/{batch_id}")
+
+
+def last_finished(spark: SparkSession, path: str) -> int | None:
+    """The newest micro-batch written to a sink; it may be empty."""
+    try:
+        return spark.read.schema("id long").parquet(f"{path.rstrip('/')}-finished/*").agg(F.max("id")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def batch_folder_writer(path: str):
     """A ``foreachBatch`` function writing each micro-batch to its own folder (idempotent on replay)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        mark_finished(batch.sparkSession, path, batch_id)
 
     return write
 
@@ -76,8 +92,7 @@ def final_content(spark: SparkSession, sink_path: str, output_mode: str) -> Data
     except AnalysisException:
         return spark.createDataFrame([], REPORT_ROW_SCHEMA)
     if output_mode == "complete":
-        last = rows.agg(F.max("batch_id")).first()[0]
-        rows = rows.where(F.col("batch_id") == F.lit(last))
+        rows = rows.where(F.col("batch_id") == F.lit(last_finished(spark, sink_path)))
     elif output_mode == "update":
         newest = Window.partitionBy("sensor_id", "pollution_type", "window").orderBy(F.col("batch_id").desc())
         rows = rows.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")

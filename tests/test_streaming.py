@@ -8,7 +8,7 @@ from builders import measurement, records
 from compare import assert_same_rows, spark_rows
 from pollumetry.operators.readings import pollution_readings
 from pollumetry.operators.windows import threshold_alerts, windowed_average
-from pollumetry.streaming import report_job
+from pollumetry.streaming import report_job, sinks
 from pollumetry.streaming.landing import start_raw_landing
 
 
@@ -108,3 +108,14 @@ def test_job_stops_when_either_sink_stops(spark):
     finally:
         stopper.cancel()
     assert not queries["report"].isActive and not queries["alert"].isActive
+
+
+def test_alerts_that_vanish_in_an_empty_last_batch_are_gone(spark, tmp_path):
+    # Made up for the test: one alert in the first micro-batch, none in the second.
+    write = sinks.batch_folder_writer(f"{tmp_path}/alert")
+    value = '{"sensor_id":"1","pollution_type":"P1","pollution_level":150.0,"window":{"start":"2026-03-02T00:00:00.000Z","end":"2026-03-02T00:15:00.000Z"}}'
+    rows = spark.createDataFrame([(value,)], "value string")
+    write(rows, 0)
+    assert sinks.final_content(spark, f"{tmp_path}/alert", "complete").count() == 1
+    write(rows.limit(0), 1)
+    assert sinks.final_content(spark, f"{tmp_path}/alert", "complete").count() == 0
