@@ -37,9 +37,10 @@ def forecast_features(prepared: DataFrame) -> DataFrame:
 
 
 def split_by_time(features: DataFrame, cutoff_us: int = DEFAULT_CUTOFF_US) -> tuple[DataFrame, DataFrame]:
-    """Rows before the cutoff for training, at or after it for testing."""
+    """Windows that end by the cutoff for training, those that start at or after it for testing; none that cross it."""
     cutoff = F.timestamp_micros(F.lit(cutoff_us))
-    return features.where(F.col("window_start") < cutoff), features.where(F.col("window_start") >= cutoff)
+    ends = F.col("window_start") + F.expr("interval 15 minutes")
+    return features.where(ends <= cutoff), features.where(F.col("window_start") >= cutoff)
 
 
 def fit_forecast(train: DataFrame) -> PipelineModel:

@@ -10,7 +10,7 @@ from pollumetry.operators import readings as R
 from pollumetry.operators.registry import latest_registration
 from pollumetry.session import scratch_path
 from pollumetry.plans.reports import messages
-from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_REGISTRY, read_table, spread_input
+from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_REGISTRY, read_table
 
 # Default split point of the history, 2026-03-07 00:00:00 UTC, in epoch microseconds.
 DEFAULT_CUTOFF_US = 1_772_841_600_000_000
@@ -20,7 +20,7 @@ PREPARED_COLUMNS = ["sensor_id", "pollution_type", "window_start", "level", "fil
 
 def result_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result-topic records with their report JSON parsed."""
-    return H.decode_results(spread_input(spark, read_table(spark, tables_dir, RESULT_RECORDS)))
+    return H.decode_results(read_table(spark, tables_dir, RESULT_RECORDS))
 
 
 def ingest_results(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
