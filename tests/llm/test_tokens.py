@@ -91,7 +91,7 @@ def test_pieces_round_trip(documents, tokenizer_dir):
 def test_suffix_tree_is_a_distribution_and_base_score_is_exact(documents):
     rng = random.Random(6)
     # Compound words, many of them unseen in training: their parts are predictable, their frequencies are not.
-    compound = lambda: "".join(rng.choices(["The", "ban", "ana", "of", "ory"], k=rng.randrange(1, 5)))
+    compound = lambda: "".join(rng.choices(["The", "ban", "ana", "of", "ory", "lun", "kesh", "mid", "pra", "tilo"], k=rng.randrange(3, 6)))
     texts = [" ".join(compound() for _ in range(rng.randrange(1, 60))) for _ in range(300)] + [None, "", "unseen é words"]
     rows = suffix_tree.text_scores(documents(texts, score=["x"] * len(texts)), F.col("doc_id") % 5 == 1).collect()
     tokens = [[*(text or "").lower().split(), None] for text in texts]
