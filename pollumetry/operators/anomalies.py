@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.geo import chord_cell_size, haversine_km, neighbour_cells, unit_vector_cell
-from pollumetry.operators.joins import broadcast_if_small
 
 # Defaults of the spike detector: compare with the mean of the 10 previous readings, flag above twice that.
 SPIKE_HISTORY = 10
@@ -66,7 +65,7 @@ def trend_spikes(
         & F.col("level").isNotNull()
         & ~F.isnan("level")
         & (F.abs("level") < F.lit(float("inf")))
-    ).withColumn("chunk", _chunk("event_time", chunk_seconds))
+    ).withColumn("chunk", _chunk("event_time", chunk_seconds)).checkpoint(eager=True)
 
     in_chunk = Window.partitionBy(*key, "chunk").orderBy(*order)
     whole_chunk = Window.partitionBy(*key, "chunk")
@@ -282,8 +281,8 @@ def neighbour_anomalies(
         & F.col("pollution_level").isNotNull()
         & ~F.isnan("pollution_level")
         & (F.abs("pollution_level") < F.lit(float("inf")))
-    ).select("sensor_id", "pollution_type", "window", "pollution_level")
-    pairs = broadcast_if_small(neighbour_pairs(positions, radius_km))
+    ).select("sensor_id", "pollution_type", "window", "pollution_level").checkpoint(eager=True)
+    pairs = neighbour_pairs(positions, radius_km)
     targets = finite.join(pairs, finite["sensor_id"] == pairs["target_id"], "inner").drop("target_id")
     others = finite.select(
         F.col("sensor_id").alias("neighbour_id"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.time import utc_floor
-from pollumetry.operators.joins import broadcast_if_small
 
 # Alert-rate defaults: hourly buckets, critical above 10 alerts.
 ALERT_BUCKET_SECONDS = 3600
@@ -17,10 +16,10 @@ def band_levels(report: DataFrame, bands: DataFrame, type_col: str = "pollution_
     """Attach the band of each level: lower_bound <= level < upper_bound (null upper is open).
 
     Null and NaN levels, and levels no band covers, are left out. The band
-    table is a handful of rows per pollutant; it is broadcast after a size
-    check and joined on the pollutant with the range as join condition.
+    table is a handful of rows per pollutant; Spark broadcasts it by
+    its measured size, joined on the pollutant with the range as join condition.
     """
-    b = broadcast_if_small(bands.select("pollutant", "band", "lower_bound", "upper_bound", "label"))
+    b = bands.select("pollutant", "band", "lower_bound", "upper_bound", "label")
     finite = report.where(F.col(level_col).isNotNull() & ~F.isnan(F.col(level_col)))
     cond = (
         (F.col(type_col) == b["pollutant"])

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pollumetry.functions.json import parse_json_object
 from pollumetry.functions.time import parse_iso_utc, utc_date
-from pollumetry.operators.joins import broadcast_if_small
 from pollumetry.operators.registry import registration_intervals
 from pollumetry.schemas import REPORT_JSON
 
@@ -105,11 +104,13 @@ def merge_results(spark: SparkSession, new_rows: DataFrame, table_path: str) ->
     """
     dated = new_rows.withColumn("window_date", utc_date(F.col("window_start")))
     try:
-        existing = spark.read.parquet(table_path)
-    except AnalysisException:
+        existing = spark.read.schema(dated.schema).parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
-        touched = broadcast_if_small(dated.select("window_date").distinct())
+        touched = dated.select("window_date").distinct()
         old = existing.join(touched, "window_date", "left_semi")
         merged = _reduce_latest(old.unionByName(dated.select(*old.columns))).withColumn(
             "window_date", utc_date(F.col("window_start"))
@@ -126,7 +127,7 @@ def merge_results(spark: SparkSession, new_rows: DataFrame, table_path: str) ->
         .partitionBy("window_date")
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    return spark.read.schema(merged.schema).parquet(table_path)
 
 
 def enrich_history(history: DataFrame, registry: DataFrame) -> DataFrame:
@@ -136,11 +137,9 @@ def enrich_history(history: DataFrame, registry: DataFrame) -> DataFrame:
     id (as text) with the interval as condition, one match at most per row.
     Country is trimmed and upper-cased.
     """
-    reg = broadcast_if_small(
-        registration_intervals(registry).select(
-            "reg_sensor_id", "valid_from", "valid_to", "location_id", "latitude", "longitude", "altitude",
-            F.upper(F.trim(F.col("country"))).alias("country"), "sensor_type", "indoor",
-        )
+    reg = registration_intervals(registry).select(
+        "reg_sensor_id", "valid_from", "valid_to", "location_id", "latitude", "longitude", "altitude",
+        F.upper(F.trim(F.col("country"))).alias("country"), "sensor_type", "indoor",
     )
     cond = (
         (F.col("sensor_id") == reg["reg_sensor_id"])
@@ -208,8 +207,8 @@ def fill_missing(history: DataFrame, step_seconds: int = FILL_STEP_SECONDS, extr
             F.struct(F.col("pollution_level").alias("level"), *[F.col(c) for c in extra]),
             _finite("pollution_level").cast("int"),
         ).alias("_o")
-    )
-    bounds = rows.groupBy("sensor_id", "pollution_type").agg(
+    ).checkpoint(eager=True)
+    bounds = observed.groupBy("sensor_id", "pollution_type").agg(
         F.min(F.unix_micros("window_start")).alias("lo"), F.max(F.unix_micros("window_start")).alias("hi")
     )
     day_us = 86_400 * 1_000_000

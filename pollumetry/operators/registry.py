@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollumetry.operators.joins import broadcast_if_small
 
 
 def latest_registration(registry: DataFrame) -> DataFrame:
@@ -50,13 +49,11 @@ def move_audit(places: DataFrame, registry: DataFrame) -> DataFrame:
     differs from the registration valid at their event time.
 
     ``places`` holds ``sensor_id, event_time, location_id`` per message. The
-    registry intervals are joined as-of (broadcast after a size check); the
+    registry intervals are joined as-of; the
     counts combine partially before the shuffle on the sensor.
     """
-    reg = broadcast_if_small(
-        registration_intervals(registry).select(
-            "reg_sensor_id", "valid_from", "valid_to", F.col("location_id").alias("reg_location_id")
-        )
+    reg = registration_intervals(registry).select(
+        "reg_sensor_id", "valid_from", "valid_to", F.col("location_id").alias("reg_location_id")
     )
     timed = places.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
     cond = (

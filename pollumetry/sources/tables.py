@@ -22,21 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before expensive per-row work.
-
-    A large table already yields many more splits than there are cores and is
-    returned unchanged. A table stored as one or a few row groups would put
-    all JSON parsing into that many tasks; it is redistributed round-robin
-    (Spark sorts before a round-robin repartition, so a retried task gets the
-    same rows).
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A path pattern a file stream can read for table ``name`` (a single file or a folder)."""
     return table_path(tables_dir, name) + "*"

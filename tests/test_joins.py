@@ -1,9 +1,8 @@
-"""Size-checked broadcasts: above the bound the shuffle join gives the same rows."""
+"""Joins that Spark broadcasts give the same rows when it shuffles them."""
 
 from __future__ import annotations
 
 from compare import assert_same_rows, spark_rows
-from pollumetry.operators import joins
 from pollumetry.plans import history, sensors
 
 
@@ -11,11 +10,10 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_shuffle_join_above_the_bound_gives_the_same_rows(spark, tables_dir, monkeypatch):
+def test_shuffle_join_gives_the_same_rows(spark, tables_dir):
     jobs = (history.enrich_history, sensors.neighbour_anomalies, sensors.air_quality_index)
     broadcast = [spark_rows(job(spark, tables_dir)) for job in jobs]
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for job, expected in zip(jobs, broadcast):
