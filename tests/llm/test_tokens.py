@@ -102,10 +102,14 @@ def test_suffix_tree_is_a_distribution_and_base_score_is_exact(documents):
         found = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(counts[t] > 0 for t in found), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in found), rel_tol=1e-9)
-    held = [row for row in rows if row.held_out]
-    assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
-    tree = suffix_tree.fit_tree(suffix_tree.training_counts(documents(texts)))
+    # Contexts must help on held-out texts: the whole tree against its empty context alone. (The word baseline gives all
+    # unseen words one small count each, which is no distribution over texts, so it bounds nothing on a table this small.)
+    tree = suffix_tree.fit_tree(suffix_tree.training_counts(documents(texts).where("doc_id % 5 <> 1")))
+    alone = suffix_tree.SuffixTree(np.ones((2, tree.log10.shape[1]), np.int32), tree.log10[:1], tree.column)
+    held = [suffix_tree.words_of(texts[row.doc_id]) for row in rows if row.held_out]
+    assert tree.score(held).sum() > 0.8 * alone.score(held).sum()
+    assert math.isclose(tree.score(held).sum(), sum(row.score for row in rows if row.held_out), rel_tol=1e-6)
     assert np.allclose((10.0 ** tree.log10[:, :-1]).sum(axis=1) + 10.0 ** tree.log10[:, -1] * (tree.column == tree.log10.shape[1] - 1).sum(), 1, atol=1e-4)
     assert suffix_tree.text_scores(documents([]), F.lit(False)).collect() == []
 
