@@ -18,8 +18,8 @@ CORRUPT_FIELD = "_corrupt_record"
 # Wall-clock format of the measurement event time.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Top-level fields of the measurement schema.
-MEASUREMENT_FIELDS = ("id", "timestamp", "location", "sensor", "sensordatavalues")
+# Top-level fields a message may have under strict validation: those of the schema and the unused sampling rate.
+MEASUREMENT_FIELDS = ("id", "timestamp", "location", "sensor", "sensordatavalues", "sampling_rate")
 
 SENSOR_TYPE = T.StructType(
     [
