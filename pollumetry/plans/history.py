@@ -96,14 +96,13 @@ def history_preparation(spark: SparkSession, tables_dir: str, output_path: str |
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, cutoff_us: int = DEFAULT_CUTOFF_US, output_dir: str | None = None) -> DataFrame:
-    """History split at the cutoff; the train and test tables are written separately."""
+    """History split at the cutoff; one write gives the train and test tables, ``split=train`` and ``split=test``."""
     split = H.train_test_split(stored_history(spark, tables_dir), cutoff_us).select(
         "sensor_id", "pollution_type", "window_start", "window_end", "pollution_level", "split"
     )
     target = output_dir or scratch_path(spark, "split")
-    for part in ("train", "test"):
-        split.where(F.col("split") == part).write.mode("overwrite").parquet(f"{target}/{part}")
-    return spark.read.parquet(f"{target}/train").unionByName(spark.read.parquet(f"{target}/test"))
+    split.write.mode("overwrite").partitionBy("split").parquet(target)
+    return spark.read.schema(split.schema).parquet(target)
 
 
 def long_term_trend(spark: SparkSession, tables_dir: str, grain_seconds: int = 86_400) -> DataFrame:

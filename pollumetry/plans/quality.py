@@ -21,20 +21,21 @@ def validate_measurements(
 ) -> DataFrame:
     """Status of every record, written once as a table partitioned by status, and read back.
 
-    Records that are not valid keep their raw columns in the table, so its
-    non-``valid`` partitions are the quarantine (``quarantine``); valid
-    records go on to the analytics (``valid_records``). Validation runs
-    over the messages once.
+    All records keep their transport columns in the table. Its ``valid``
+    partition feeds the analytics (``accepted``), the others are the
+    quarantine (``quarantine``), so neither has to validate again.
     """
     records = messages(spark, tables_dir)
-    raw = ["key", "value", "topic", "timestamp"]
-    statuses = Q.validate_measurements(records, strict, keep=("partition", "offset", *raw))
-    kept = [F.when(F.col("status") != "valid", F.col(c)).alias(c) for c in raw]
     target = output_path or scratch_path(spark, "validation")
-    statuses.select("partition", "offset", *kept, "status").write.partitionBy("status").parquet(target)
+    Q.validate_measurements(records, strict, keep=records.columns).write.partitionBy("status").parquet(target)
     return spark.read.parquet(target).select("partition", "offset", "status")
 
 
+def accepted(spark: SparkSession, validation_path: str) -> DataFrame:
+    """Transport records that passed validation, ready for the report job (partition-pruned read)."""
+    return spark.read.parquet(validation_path).where(F.col("status") == "valid").drop("status")
+
+
 def quarantine(spark: SparkSession, validation_path: str) -> DataFrame:
     """Records set aside by validation, with their status (partition-pruned read)."""
     return spark.read.parquet(validation_path).where(F.col("status") != "valid")
@@ -61,17 +62,17 @@ def measurement_quality_summary(spark: SparkSession, tables_dir: str) -> DataFra
 def route_schema_version(
     spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS, output_path: str | None = None
 ) -> DataFrame:
-    """Declared version and route per record, written once as a table partitioned by route.
+    """Declared version and route per record; processed records are parsed, held ones set aside.
 
-    Held records keep their raw value unchanged in the table, so its
-    ``route=held`` partition is the side table of records set aside.
+    ``records`` under the output folder has all records unchanged, partitioned
+    by route: ``route=held`` is the side table. ``readings`` has the pollution
+    readings of the processed ones, each version parsed with its own schema.
     """
-    routed = Q.route_schema_versions(messages(spark, tables_dir), supported)
-    raw = ["key", "value", "topic", "timestamp"]
-    kept = [F.when(F.col("route") == "held", F.col(c)).alias(c) for c in raw]
     target = output_path or scratch_path(spark, "routing")
-    routed.select("partition", "offset", "schema_version", *kept, "route").write.partitionBy("route").parquet(target)
-    return spark.read.parquet(target).select("partition", "offset", "schema_version", "route")
+    Q.route_schema_versions(messages(spark, tables_dir), supported).write.partitionBy("route").parquet(f"{target}/records")
+    routed = spark.read.parquet(f"{target}/records")
+    Q.versioned_pollution_readings(routed.where(F.col("route") == "processed"), supported).write.parquet(f"{target}/readings")
+    return routed.select("partition", "offset", "schema_version", "route")
 
 
 def versioned_report(spark: SparkSession, tables_dir: str, supported: tuple[int, ...] = Q.SUPPORTED_VERSIONS) -> DataFrame:

@@ -9,7 +9,9 @@ trigger.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pollumetry.sources.telemetry import read_telemetry
 from pollumetry.sources.transport import read_stream
 from pollumetry.streaming import inference, landing, monitors, report_job
 from pollumetry.streaming.listener import TelemetryListener
+from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content
 
 
 def messages_stream_path(tables_dir: str) -> str:
@@ -117,9 +120,15 @@ def results_ingest_stream(
 
 
 def result_latency_stream(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
-    """Result latency computed as report records stream in, against the message readings; read back."""
+    """Result latency computed as report records stream in, against the message readings; read back.
+
+    The messages are parsed once, into a readings table ordered by event time
+    that every micro-batch reads a part of.
+    """
     work = scratch_path(spark, "latency-stream")
-    readings = pollution_readings(messages(spark, tables_dir), keep=("timestamp",))
+    parsed = pollution_readings(messages(spark, tables_dir), keep=("timestamp",)).select("sensor_id", "pollution_type", "event_time", "timestamp")
+    parsed.repartitionByRange("event_time", "sensor_id").sortWithinPartitions("event_time").write.parquet(f"{work}/readings")
+    readings = spark.read.parquet(f"{work}/readings")
     landing.start_result_latency(
         spark, source or table_stream_path(tables_dir, RESULT_RECORDS), readings, f"{work}/out", f"{work}/checkpoint", source_options
     ).awaitTermination()
@@ -150,17 +159,29 @@ def batch_inference(spark: SparkSession, tables_dir: str, source: str | None = N
     return spark.read.parquet(f"{work}/out")
 
 
-def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = None, timeout_s: float = 300.0) -> DataFrame:
-    """Run the report/alert job with a telemetry listener and return all recorded events.
+def run_with_telemetry(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    source_options: dict[str, str] | None = None,
+    folder_writer: Callable[[str], BatchWriter] = batch_folder_writer,
+    timeout_s: float = 300.0,
+) -> DataFrame:
+    """Start or resume the report/alert job in ``work_dir`` and run it until its input is drained or either sink fails.
 
-    Fails if the events of a stopped query have not arrived after ``timeout_s``.
+    Events go to the telemetry store (``<work_dir>/telemetry``) as they happen.
+    Returns one row per query run: ``sink, runId`` and ``error``, null unless
+    the run ended by one. Fails if the last event of a stopped query has not
+    arrived after ``timeout_s``.
     """
-    work = scratch_path(spark, "events")
-    listener = TelemetryListener()
+    listener = TelemetryListener(spark, f"{work_dir}/telemetry")
     spark.streams.addListener(listener)
     try:
-        queries = report_job.start_report_alert(spark, source or messages_stream_path(tables_dir), f"{work}/job")
-        report_job.await_all(queries)
+        queries = report_job.start_report_alert(spark, source, work_dir, source_options=source_options, folder_writer=folder_writer)
+        try:
+            report_job.run_until_either_stops(queries, drains=True)
+        except StreamingQueryException:
+            pass  # Reported per run below.
         run_ids = {str(q.runId) for q in queries.values()}
         deadline = time.monotonic() + timeout_s
         while not run_ids <= listener.terminated:
@@ -169,5 +190,34 @@ def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = N
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(listener)
-    listener.flush(spark, f"{work}/telemetry")
+    errors = {name: q.exception() for name, q in queries.items()}
+    runs = [(name, str(q.runId), str(errors[name]) if errors[name] else None) for name, q in queries.items()]
+    return spark.createDataFrame(runs, "sink string, runId string, error string")
+
+
+def query_event_log(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Run the report/alert job with telemetry and return all recorded events; a failed sink fails the job."""
+    work = scratch_path(spark, "events")
+    failed = run_with_telemetry(spark, source or messages_stream_path(tables_dir), work).where("error is not null").first()
+    if failed:
+        raise RuntimeError(f"{failed.sink} sink failed: {failed.error}")
     return read_telemetry(spark, f"{work}/telemetry")
+
+
+def sink_summary(spark: SparkSession, work_dir: str, runs: DataFrame) -> DataFrame:
+    """Per sink of a monitored job: its runs, failures, records read and rows now in the sink.
+
+    ``runs`` are the rows of all its ``run_with_telemetry`` calls; the counts
+    come from the telemetry store.
+    """
+    events = read_telemetry(spark, f"{work_dir}/telemetry").join(F.broadcast(runs.select("sink", "runId")), "runId")
+    counts = events.groupBy("sink").agg(
+        F.count_if(F.col("state") == "started").alias("runs"),
+        F.count_if(F.col("state") == "failed").alias("failures"),
+        F.sum("numInputRows").alias("input_rows"),
+    )
+    rows = None
+    for name in report_job.SINKS:
+        found = final_content(spark, f"{work_dir}/sinks/{name}", "complete").agg(F.count("*").alias("result_rows")).select(F.lit(name).alias("sink"), "result_rows")
+        rows = found if rows is None else rows.union(found)
+    return counts.join(rows, "sink")

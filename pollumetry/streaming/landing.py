@@ -90,10 +90,16 @@ def start_results_ingest(
 
 
 def latency_writer(readings: DataFrame, sink_path: str):
-    """``foreachBatch`` body: latency of the batch's report records against the readings, one folder per batch."""
+    """``foreachBatch`` body: latency of the batch's report records against the readings, one folder per batch.
+
+    Only readings within the time span of the batch's windows are read.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result_latency(decode_results(batch), readings).write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        results = decode_results(batch)
+        start, end = results.agg(F.unix_micros(F.min("window.start")), F.unix_micros(F.max("window.end"))).first()
+        inside = F.col("event_time").between(F.timestamp_micros(F.lit(start).cast("long")), F.timestamp_micros(F.lit(end).cast("long")))
+        result_latency(results, readings.where(inside)).write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
 
     return write
 

@@ -1,17 +1,16 @@
-"""Recording streaming query events as telemetry rows.
-
-The listener runs on the Spark driver and only collects small event
-records (one per micro-batch or lifecycle change); ``flush`` appends them to
-the telemetry store as one DataFrame. Register it before starting queries so
-that their start events are not missed. Termination rows carry the time
-they were seen, so a run's duration is the gap between its start and
-termination rows.
+"""Recording streaming query events as telemetry rows, each stored as it happens.
+
+The listener runs on the Spark driver and appends every event (one per
+micro-batch or lifecycle change) to the telemetry store before it takes the
+next, so a crash loses no earlier row and none pile up in memory. Register it
+before starting queries so that their start events are not missed. Termination
+rows carry the time they were seen, so a run's duration is the gap between its
+start and termination rows.
 """
 
 from __future__ import annotations
 
 import datetime
-import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +34,19 @@ def _now_iso() -> str:
 
 
 class TelemetryListener(StreamingQueryListener):
-    """Collect progress, idle, start, stop and failure events as telemetry documents."""
+    """Append progress, idle, start, stop and failure events to the telemetry store at ``store_path``.
 
-    def __init__(self) -> None:
+    ``terminated`` holds the run ids whose last event is in the store.
+    """
+
+    def __init__(self, spark: SparkSession, store_path: str) -> None:
         super().__init__()
-        self._lock = threading.Lock()
-        self._rows: list[tuple] = []
+        self._spark = spark
+        self._store_path = store_path
         self.terminated: set[str] = set()
 
     def _add(self, row: tuple) -> None:
-        with self._lock:
-            self._rows.append(row)
+        append_telemetry(self._spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1), self._store_path)
 
     def onQueryStarted(self, event) -> None:
         self._add((_doc_id(), str(event.runId), event.timestamp, None, None, None, None, None, "started"))
@@ -66,18 +67,4 @@ class TelemetryListener(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         state = "failed" if event.exception else "terminated"
         self._add((_doc_id(), str(event.runId), _now_iso(), None, None, None, None, None, state))
-        with self._lock:
-            self.terminated.add(str(event.runId))
-
-    def drain(self) -> list[tuple]:
-        """Take the collected rows."""
-        with self._lock:
-            rows, self._rows = self._rows, []
-        return rows
-
-    def flush(self, spark: SparkSession, store_path: str) -> int:
-        """Append the collected rows to the telemetry store; returns how many were written."""
-        rows = self.drain()
-        if rows:
-            append_telemetry(spark.createDataFrame(rows, EVENT_SCHEMA), store_path)
-        return len(rows)
+        self.terminated.add(str(event.runId))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,10 @@ def silence_tracker(gap_seconds: int):
             state.update((last_us, True))
             yield pd.DataFrame(out, columns=SILENCE_COLUMNS).astype({c: "Int64" for c in SILENCE_COLUMNS[1:]})
             return
-        times = sorted(int(t) for pdf in batches for t in pdf["event_us"])
+        # Event times are whole seconds, so the distinct ones are few however many messages a sensor sends.
+        times: list[int] = []
+        for pdf in batches:
+            times = np.union1d(times, pdf["event_us"].to_numpy("int64")).astype("int64").tolist()
         last_us, silent = state.get if state.exists else (None, False)
         for t in times:
             if last_us is not None and t > last_us:

@@ -10,6 +10,7 @@ report. Update and append modes bound the state with the watermark.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pollumetry.operators.readings import pollution_readings
 from pollumetry.operators.windows import REPORT_LATENESS, encode_report_json, threshold_alerts, windowed_average
 from pollumetry.sources.transport import read_stream
-from pollumetry.streaming.sinks import final_content, start_value_sink
+from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content, start_value_sink
 
 SINKS = ("report", "alert")
 
@@ -39,6 +40,7 @@ def start_report_alert(
     kafka_options: dict[str, str] | None = None,
     trigger: dict | None = None,
     names: tuple[str, ...] = SINKS,
+    folder_writer: Callable[[str], BatchWriter] = batch_folder_writer,
 ) -> dict[str, StreamingQuery]:
     """Start the report and alert queries; sinks and checkpoints live under ``work_dir``."""
     stream = read_stream(spark, source, source_format, source_options)
@@ -55,24 +57,26 @@ def start_report_alert(
             sink_path=f"{work_dir}/sinks/{name}",
             kafka_options=kafka_options,
             trigger=trigger,
+            folder_writer=folder_writer,
         )
     return queries
 
 
-def run_until_either_stops(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
-    """Block until one of these queries stops, then stop the others; a failure is raised again."""
-    while all(q.isActive for q in queries.values()):
-        time.sleep(0.2)
-    stopped = [q for q in queries.values() if not q.isActive]
-    for q in queries.values():
-        if q.isActive:
-            q.stop()
-    for q in stopped:
-        q.awaitTermination()
+def run_until_either_stops(queries: dict[str, StreamingQuery], drains: bool = False) -> None:
+    """Block until one of these queries stops, then stop the others; a failure is raised again.
 
-
-def await_all(queries: dict[str, StreamingQuery]) -> None:
-    """Wait until every query stops; re-raise the first failure."""
+    With ``drains`` the queries end by themselves once their input is used up,
+    and one that does so leaves the others running until they have read it too.
+    """
+    running = list(queries.values())
+    while running:
+        ended = [q for q in running if not q.isActive]
+        running = [q for q in running if q not in ended]
+        if ended and (not drains or any(q.exception() for q in ended)):
+            for q in running:
+                q.stop()
+            running = []
+        time.sleep(0.2)
     for q in queries.values():
         q.awaitTermination()
 
@@ -85,7 +89,7 @@ def run_until_drained(
     source_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Process everything available, then return the final content of both sinks (``sink`` column)."""
-    await_all(start_report_alert(spark, source, work_dir, output_mode, source_options=source_options))
+    run_until_either_stops(start_report_alert(spark, source, work_dir, output_mode, source_options=source_options), drains=True)
     parts = [
         final_content(spark, f"{work_dir}/sinks/{name}", output_mode).select(F.lit(name).alias("sink"), "*")
         for name in SINKS

@@ -8,6 +8,8 @@ Records carry only a JSON ``value``, as on the topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pollumetry.functions.time import parse_iso_utc
 from pollumetry.schemas import REPORT_JSON
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # Report rows as read back from a sink; an empty sink (no files yet) gives this empty schema.
 REPORT_ROW_SCHEMA = "sensor_id string, pollution_type string, pollution_level double, window struct<start:timestamp,end:timestamp>"
 
@@ -35,7 +39,7 @@ def last_finished(spark: SparkSession, path: str) -> int | None:
         return None
 
 
-def batch_folder_writer(path: str):
+def batch_folder_writer(path: str) -> BatchWriter:
     """A ``foreachBatch`` function writing each micro-batch to its own folder (idempotent on replay)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -53,15 +57,19 @@ def start_value_sink(
     sink_path: str | None = None,
     kafka_options: dict[str, str] | None = None,
     trigger: dict | None = None,
+    folder_writer: Callable[[str], BatchWriter] = batch_folder_writer,
 ) -> StreamingQuery:
-    """Start a query writing the ``value`` column to topic ``name`` (Kafka) or to a batch-folder sink."""
+    """Start a query writing the ``value`` column to topic ``name`` (Kafka) or to a batch-folder sink.
+
+    ``folder_writer`` makes the function that writes each micro-batch below ``sink_path``.
+    """
     writer = values.select("value").writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if kafka_options is not None:
         return writer.format("kafka").options(**kafka_options).option("topic", name).start()
     if sink_path is None:
         raise ValueError("a sink folder or Kafka options are required")
-    return writer.foreachBatch(batch_folder_writer(sink_path)).start()
+    return writer.foreachBatch(folder_writer(sink_path)).start()
 
 
 def read_batches(spark: SparkSession, sink_path: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_job_stops_when_either_sink_stops(spark):
     stopper = threading.Timer(3.0, queries["alert"].stop)
     stopper.start()
     try:
-        report_job.run_until_either_stops(spark, queries)
+        report_job.run_until_either_stops(queries)
     finally:
         stopper.cancel()
     assert not queries["report"].isActive and not queries["alert"].isActive
