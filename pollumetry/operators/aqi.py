@@ -12,10 +12,10 @@ ALERT_BUCKET_SECONDS = 3600
 ALERT_LIMIT = 10
 
 
-def band_levels(report: DataFrame, bands: DataFrame, type_col: str = "pollution_type", level_col: str = "pollution_level") -> DataFrame:
+def band_levels(report: DataFrame, bands: DataFrame, type_col: str = "pollution_type", level_col: str = "pollution_level", how: str = "inner") -> DataFrame:
     """Attach the band of each level: lower_bound <= level < upper_bound (null upper is open).
 
-    Null and NaN levels, and levels no band covers, are left out. The band
+    Null and NaN levels, and levels no band covers (unless ``how`` is "left"), are left out. The band
     table is a handful of rows per pollutant; Spark broadcasts it by
     its measured size, joined on the pollutant with the range as join condition.
     """
@@ -26,7 +26,7 @@ def band_levels(report: DataFrame, bands: DataFrame, type_col: str = "pollution_
         & (F.col(level_col) >= b["lower_bound"])
         & (b["upper_bound"].isNull() | (F.col(level_col) < b["upper_bound"]))
     )
-    return finite.join(b, cond, "inner")
+    return finite.join(b, cond, how)
 
 
 def air_quality_index(report: DataFrame, bands: DataFrame) -> DataFrame:

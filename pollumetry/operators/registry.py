@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollumetry.functions.levels import decimal_text_is_finite
+
+# Degrees by which a message's position, rounded to 3 decimals, may differ from the registered one, which has 4.
+MOVE_TOLERANCE = 0.00055
 
 
 def latest_registration(registry: DataFrame) -> DataFrame:
@@ -71,3 +75,42 @@ def move_audit(places: DataFrame, registry: DataFrame) -> DataFrame:
         F.min(F.when(mismatch, F.col("event_time"))).alias("first_mismatch_at"),
         F.countDistinct("location_id").alias("message_locations"),
     )
+
+
+def with_registration(rows: DataFrame, at: str, registry: DataFrame) -> DataFrame:
+    """Left join of ``rows`` (``sensor_id`` as text) to the registration valid at the time in column ``at``.
+
+    Adds ``reg_sensor_id`` (null when unregistered then), ``reg_location_id``,
+    ``reg_latitude`` and ``reg_longitude``.
+    """
+    places = [F.col(c).alias(f"reg_{c}") for c in ("location_id", "latitude", "longitude")]
+    reg = registration_intervals(registry).select("reg_sensor_id", "valid_from", "valid_to", *places)
+    valid = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    return rows.join(reg, (F.col("sensor_id") == F.col("reg_sensor_id")) & valid, "left").drop("valid_from", "valid_to")
+
+
+def moved_sensors(parsed: DataFrame, registry: DataFrame, tolerance: float = MOVE_TOLERANCE) -> DataFrame:
+    """Per sensor: messages sent while unregistered, or from another location id or position than registered then.
+
+    Positions differ when latitude or longitude is more than ``tolerance``
+    degrees off; a missing or unreadable coordinate never differs. Sensors
+    without such messages are left out.
+    """
+    timed = parsed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+    joined = with_registration(timed.select("sensor_id", "event_time", "location_id", "latitude", "longitude"), "event_time", registry)
+    apart, known = F.lit(False), F.lit(True)
+    for name in ("latitude", "longitude"):
+        own, registered = F.regexp_replace(name, r"^\s+|\s+$", "").try_cast("double"), F.col(f"reg_{name}")
+        known = known & decimal_text_is_finite(F.col(name)) & (F.abs(registered) < float("inf"))
+        apart = apart | (F.abs(own - registered) > tolerance)
+    id_differs = F.coalesce(F.col("location_id") != F.col("reg_location_id"), F.lit(False))
+    position_differs = F.coalesce(known & apart, F.lit(False))
+    moved = id_differs | position_differs
+    counts = joined.groupBy("sensor_id").agg(
+        F.count_if(F.col("reg_sensor_id").isNull()).alias("unregistered"),
+        F.count_if(id_differs).alias("id_differs"),
+        F.count_if(position_differs).alias("position_differs"),
+        F.count_if(moved).alias("moved"),
+        F.min(F.when(moved, F.col("event_time"))).alias("first_moved_at"),
+    )
+    return counts.where("unregistered > 0 or moved > 0")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.time import parse_iso_utc
@@ -109,3 +109,33 @@ def total_throughput(scanned: DataFrame, start_us: int | None = None, end_us: in
         F.sum("ops").alias("total_processed_rows_per_second"),
         F.sum("ips").alias("total_input_rows_per_second"),
     )
+
+
+def streams_falling_behind(scanned: DataFrame, n: int = 3) -> DataFrame:
+    """Unbroken series of at least ``n`` micro-batches of a run that processed rows more slowly than they came in.
+
+    Progress recorded twice counts once. ``recovered`` is false when the run's
+    records end while it is behind. A missing or NaN rate is not behind.
+    """
+    ips, ops = F.col("rates.ips"), F.col("rates.ops")
+    rates = F.struct(F.col("inputRowsPerSecond").alias("ips"), F.col("processedRowsPerSecond").alias("ops"))
+    timed = scanned.where((F.col("kind") == "progress") & F.col("event_at").isNotNull())
+    batches = timed.groupBy("run_id", "event_at").agg(F.min_by(rates, "doc_id").alias("rates"))
+    behind = F.coalesce((ops < ips) & ~F.isnan(ips) & ~F.isnan(ops), F.lit(False))
+    run = Window.partitionBy("run_id")
+    series = F.count_if(~F.col("behind")).over(run.orderBy("event_at").rowsBetween(Window.unboundedPreceding, 0))
+    marked = batches.withColumn("behind", behind).select("*", series.alias("series"), F.max("event_at").over(run).alias("run_until"))
+    return (
+        marked.where("behind")
+        .groupBy("run_id", "series")
+        .agg(
+            F.min("event_at").alias("behind_from"),
+            F.max("event_at").alias("behind_until"),
+            F.count("*").alias("batches"),
+            F.avg(ips).alias("avg_ips"),
+            F.avg(ops).alias("avg_ops"),
+            (F.max("run_until") > F.max("event_at")).alias("recovered"),
+        )
+        .where(F.col("batches") >= n)
+        .drop("series")
+    )

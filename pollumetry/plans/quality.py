@@ -9,7 +9,7 @@ from pollumetry.operators import anomalies as N
 from pollumetry.operators import quality as Q
 from pollumetry.operators import readings as R
 from pollumetry.operators.health import sensor_health
-from pollumetry.operators.registry import move_audit, sensor_positions
+from pollumetry.operators.registry import MOVE_TOLERANCE, move_audit, moved_sensors, sensor_positions
 from pollumetry.operators.windows import windowed_average
 from pollumetry.plans.reports import messages
 from pollumetry.session import scratch_path
@@ -94,6 +94,12 @@ def sensor_move_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return move_audit(places, read_table(spark, tables_dir, SENSOR_REGISTRY))
 
 
+def sensor_move_coordinates(spark: SparkSession, tables_dir: str, tolerance: float = MOVE_TOLERANCE) -> DataFrame:
+    """Sensors that sent messages while unregistered or from elsewhere than registered, by location id or position."""
+    parsed = R.parse_measurements(messages(spark, tables_dir), keep=())
+    return moved_sensors(parsed, read_table(spark, tables_dir, SENSOR_REGISTRY), tolerance)
+
+
 def schema_drift_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per declared version and set of top-level fields."""
     return Q.schema_drift_census(messages(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollumetry.operators import aqi as A
 from pollumetry.operators import anomalies as N
+from pollumetry.operators import map as M
 from pollumetry.operators import readings as R
 from pollumetry.operators.registry import sensor_positions
 from pollumetry.plans.reports import hourly_average, messages, pollution_alerts, pollution_report
@@ -54,3 +55,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str, lateness_seconds: int =
     parsed = R.parse_message_keys(messages(spark, tables_dir), keep=("partition", "offset", "timestamp"))
     return N.late_arrivals(spark, parsed, lateness_seconds)
 
+
+def pollution_map(spark: SparkSession, tables_dir: str, cell: str = M.CELL_DEGREES) -> DataFrame:
+    """Hourly median level and air-quality band per map cell."""
+    registry, bands = read_table(spark, tables_dir, SENSOR_REGISTRY), read_table(spark, tables_dir, AQI_BANDS)
+    return M.pollution_map(hourly_average(spark, tables_dir), registry, bands, cell)
