@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or within a few edits, across a corpus.
 
-Lines are matched by a segment-partition join: a line cut into one segment
+Equal lines of any length meet by their hash. Close ones are matched by a segment-partition join: a line cut into one segment
 more than the allowed edits keeps at least one segment unchanged, so lines
 within the threshold meet on an equal segment at a nearby place.
 """
@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from pollumetry.llm.common import components, stored
 
 MAX_EDITS = 2
-# Shorter lines (headings, list marks, closing words) repeat in sound documents and are left alone.
+# Shorter lines are within a few edits of each other by chance, so only their exact repeats count.
 LEAST_CHARS = 40
 # Characters hashed at a time, and lines remembered per task to skip those just indexed.
 CHARS_AT_ONCE, REMEMBERED_LINES = 1 << 20, 500_000
@@ -34,9 +34,14 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+def numbered_lines(text: str | None, least: int = 1) -> list[tuple[int, str]]:
+    """Numbered lines of a text that have ``least`` characters or more without outer white space, which is cut off."""
+    return [(i, line) for i, raw in enumerate((text or "").split("\n")) if len(line := raw.strip()) >= least]
+
+
 def long_lines(text: str | None) -> list[tuple[int, str]]:
-    """Numbered lines of a text that are long enough to compare, without outer white space."""
-    return [(i, line) for i, raw in enumerate((text or "").split("\n")) if len(line := raw.strip()) >= LEAST_CHARS]
+    """The numbered lines that are long enough to match within a few edits."""
+    return numbered_lines(text, LEAST_CHARS)
 
 
 def line_hash(line: str) -> int:
@@ -136,7 +141,7 @@ def within_edits(pairs: list[tuple[str, str]], most: int = MAX_EDITS) -> np.ndar
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """Every comparable line: ``line`` (its identity), ``row``, ``place`` (number in the text) and whether it is the ``first`` such line there."""
+    """Every line that is not blank: ``line`` (its identity), ``row``, ``place`` (number in the text) and whether it is the ``first`` such line there."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.int64(), pa.int32(), pa.bool_())
@@ -144,7 +149,7 @@ def line_places(docs: DataFrame) -> DataFrame:
             found = []
             for row, text in zip(batch["row"].to_pylist(), batch["text"]):
                 seen: set[int] = set()
-                for i, line in long_lines(text.as_py()):
+                for i, line in numbered_lines(text.as_py()):
                     found.append((identity := line_hash(line), row, i, identity not in seen))
                     seen.add(identity)
             columns = zip(*found) if found else [[]] * 4
@@ -264,8 +269,8 @@ def near_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep only the first of lines that repeat in or across documents, exactly or within ``MAX_EDITS`` edits.
 
-    Lines are compared without outer white space if they have ``LEAST_CHARS``
-    characters or more; shorter ones stay. First means the smallest ``doc_id``,
+    Lines are compared without outer white space; blank ones stay. Those under
+    ``LEAST_CHARS`` characters count as repeats only if they are equal. First means the smallest ``doc_id``,
     then the earliest line. Close lines form groups, and each group keeps one
     line. Returns the columns of ``docs`` with ``text`` cut, and
     ``removed_lines``. Every document is returned, also those left without a

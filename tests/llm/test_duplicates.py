@@ -67,8 +67,9 @@ def test_only_first_of_close_lines_stays(documents):
     texts = ["\n".join(["short line", edited(rng.choice(base), rng.randrange(3), rng), rng.choice(base)]) for _ in range(40)]
     texts += [edited(base[0], 1 + i % 2, rng) for i in range(120)] + ["", None, "x" * 3000 + "\n" + "x" * 3000]
     every = [(i, j, line.strip()) for i, text in enumerate(texts) for j, line in enumerate((text or "").split("\n"))]
-    compared = [row for row in every if len(row[2]) >= lines.LEAST_CHARS]
-    label = brute_components([line for _, _, line in compared], lambda a, b: edit_distance(a, b) <= MAX_EDITS if len(a) < 100 else a == b)
+    compared = [row for row in every if row[2]]
+    # Lines under the least length repeat only if they are equal.
+    label = brute_components([line for _, _, line in compared], lambda a, b: a == b or lines.LEAST_CHARS <= min(len(a), len(b)) and len(a) < 100 and edit_distance(a, b) <= MAX_EDITS)
     gone = {compared[k][:2] for k in range(len(compared)) if label[k] != k}
     result = {row.doc_id: row for row in without_repeated_lines(documents(texts, removed_lines=["old"] * len(texts))).collect()}
     assert len(result) == len(texts)
@@ -78,6 +79,12 @@ def test_only_first_of_close_lines_stays(documents):
         assert result[i].removed_lines == sum(row == i for row, _ in gone)
 
 
+def test_short_lines_repeat_only_if_equal(documents):
+    texts = ["Summary\n\nfirst", " Summary \n\nsecond\n-\n-", "Summary\n\nfirst", "summary\n-"]
+    rows = without_repeated_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines) for row in rows] == [("Summary\n\nfirst", 0), ("\nsecond\n-", 2), ("", 2), ("summary", 1)]
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(4)
     # A crowded group around one fingerprint, pairs, chains and strangers.
