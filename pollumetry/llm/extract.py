@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,16 +32,35 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the article's text.
 APART = frozenset("nav footer aside form dialog menu head".split())
-# Words in class, id or role that mark a part as not belonging to the article.
+# Words of a class, id or role that name a part which does not belong to the article, and words that may go with them.
+# A name with any other word, as in has-sidebar or post-header, says something else.
 APART_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|disclaimer|footer|header|masthead|menu|nav\w*|newsletter|notice|notification|pager|pagination|popup"
-    r"|modal|promo\w*|related|recommend\w*|respond|replies|share|sharing|sidebar|side-?bar|skip|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|search|alert|login|signup|widget)(?:$|[\s_-])",
-    re.I,
+    r"ads?|advert[a-z]*|adsense|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|disqus|disclaimer|footer|menu|nav[a-z]*|newsletter|notice|notification|pager|pagination|popup"
+    r"|modal|promo[a-z]*|related|recommend[a-z]*|respond|replies|share|sharing|sidebar|skip|social|sponsor[a-z]*|subscribe|toolbar|complementary|contentinfo|search|alert|login|signup|widgets?"
 )
+WITH_APART = re.compile(r"site|global|main|primary|secondary|top|bottom|left|right|side|bar|block|box|area|section|container|wrapper|wrap|inner|slot|unit|list|links?|buttons?|icons?|posts|articles|form|thread|\d+")
+# Names of page headers; within an article they hold its title.
+HEADERS = frozenset("header site-header global-header masthead".split())
+COMMENTS = re.compile(r"comments?|commentlist|disqus|respond|replies")
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HOLDERS = frozenset("html body main article".split())
 
 
+@lru_cache(1 << 14)
+def names_apart(name: str, in_article: bool) -> bool:
+    """Whether a whole class name, id or role is that of a part outside the article."""
+    if name in HEADERS:
+        return not in_article
+    words = [word for word in re.split(r"[_-]+", name.replace("side-bar", "sidebar")) if word]
+    apart = [bool(APART_WORDS.fullmatch(word)) for word in words]
+    return any(apart) and all(known or WITH_APART.fullmatch(word) for word, known in zip(words, apart))
+
+
+def marks(attributes: str) -> list[str]:
+    """The class names, id and role of an element."""
+    return [name for mark in MARKS.findall(attributes) for name in "".join(mark).lower().split()]
+
+
 def is_apart(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment section."""
     if name in HOLDERS:
@@ -49,13 +69,46 @@ def is_apart(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if re.search(r"\bhidden\b|aria-hidden\s*=\s*[\"']?true", re.sub(r"\"[^\"]*\"", lambda m: m[0] if "true" in m[0] else '""', attributes)):
         return True
-    return any(APART_WORDS.search(" ".join(filter(None, mark))) for mark in MARKS.findall(attributes))
+    return any(names_apart(mark, in_article) for mark in marks(attributes))
+
 
+def large_parts(page: str) -> set[int]:
+    """Where elements begin that hold most of the page's running text, which is the text outside links.
 
-def page_lines(page: str) -> list[str]:
-    """The text of each block in page order, with empty lines where a part was taken out."""
+    A comment section may be longer than the article beside it and does not count.
+    """
+    opened: dict[str, list[tuple[int, int, str]]] = {}
+    parts: list[tuple[int, int, str]] = []
+    running, at, linked = 0, 0, False
+    for tag in TOKEN.finditer(page):
+        running += 0 if linked else len(page[at : tag.start()].strip())
+        at = tag.end()
+        name, attributes = (tag[3] or tag[6] or "").lower(), tag[4] or tag[7] or ""
+        if name == "a":
+            linked = not (tag[2] or tag[5])
+        elif not (tag[2] or tag[5]):
+            if name and name not in VOID:
+                opened.setdefault(name, []).append((tag.start(), running, attributes))
+        elif opened.get(name):
+            start, before, attributes = opened[name].pop()
+            parts.append((start, running - before, attributes))
+    running += 0 if linked else len(page[at:].strip())
+    parts += [(start, running - before, attributes) for left in opened.values() for start, before, attributes in left]
+    return {
+        start for start, size, attributes in parts
+        if size >= SURGE and 2 * size > running and not (running - size >= SURGE and any(COMMENTS.match(mark) for mark in marks(attributes)))
+    }
+
+
+def page_lines(page: str, spared: set[int] | None = None) -> list[str]:
+    """The text of each block in page order, with empty lines where a part was taken out.
+
+    Elements that begin at a place in ``spared`` are never taken out; by
+    default these are the ``large_parts``, looked for only if one was taken out.
+    """
     lines, text = [], []
     skipped, depth, articles, at = "", 0, 0, 0
+    linked, kept_size, part_size, largest = False, 0, 0, 0
 
     def close(gap: int = 0) -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -65,8 +118,14 @@ def page_lines(page: str) -> list[str]:
         lines.extend([""] * gap)
 
     for tag in TOKEN.finditer(page):
+        piece = page[at : tag.start()]
         if not skipped:
-            text.append(page[at : tag.start()])
+            text.append(piece)
+        if not linked:
+            if skipped:
+                part_size += len(piece.strip())
+            else:
+                kept_size += len(piece.strip())
         at = tag.end()
         name = (tag[3] or tag[6] or "").lower()
         if not name:
@@ -74,6 +133,8 @@ def page_lines(page: str) -> list[str]:
                 close(WINDOW)
             continue
         closing, attributes = tag[2] or tag[5], tag[4] or tag[7] or ""
+        if name == "a":
+            linked = not closing
         if skipped:
             # A part left open ends where the article begins or the body ends.
             if name == skipped:
@@ -82,11 +143,12 @@ def page_lines(page: str) -> list[str]:
                 continue
             ended = depth <= 0
             skipped, depth = "", 0
+            largest, kept_size, part_size = max(largest, part_size), kept_size + part_size, 0
             if ended:
                 continue
         if name == "article":
             articles = max(0, articles + (-1 if closing else 1))
-        if not closing and name not in VOID and is_apart(name, attributes, articles > 0):
+        if not closing and name not in VOID and tag.start() not in (spared or ()) and is_apart(name, attributes, articles > 0):
             # Adverts and notices interrupt an article; menus, forms and footers end it.
             close(WINDOW if name in APART and not articles else 1)
             skipped, depth = name, 1
@@ -94,9 +156,14 @@ def page_lines(page: str) -> list[str]:
             text.append(" ")
         elif name not in INLINE:
             close()
-    if not skipped:
+    rest = 0 if linked else len(page[at:].strip())
+    if skipped:
+        largest = max(largest, part_size + rest)
+    else:
         text.append(page[at:])
     close()
+    if spared is None and largest >= SURGE and 2 * largest > kept_size + part_size + rest and (large := large_parts(page)):
+        return page_lines(page, large)
     return lines
 
 

@@ -62,6 +62,17 @@ def test_main_text(page, text):
     assert extract.main_text(page) == text
 
 
+LONG = "A paragraph with enough words to make the text length surge over the limit of a window of lines, and with some more words after them."
+
+
+@pytest.mark.parametrize(
+    "opening", ['<div class="content has-sidebar">', '<div id="page" class="no-sidebar">', '<div class="sidebar">', '<form id="search">', '<div class="ad"><div class="widget">']
+)
+def test_the_element_around_the_article_stays(opening):
+    page = f'<body><div class="sidebar">Aside</div>{opening}<div class="post-header"><h1>Title</h1></div><p>{LONG}</p><div class="ad-slot">Buy</div></div></form></body>'
+    assert extract.main_text(page) == f"Title\n{LONG}"
+
+
 def test_page_texts_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>x", None)], "page_id long, html string, text string")
     assert [tuple(row) for row in extract.page_texts(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
