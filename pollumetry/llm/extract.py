@@ -1,7 +1,7 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped so that each block of a page is a line and each removed
-part leaves a gap. Where the text length summed over a sliding window of lines
+Markup is stripped so that each block of a page is a line and each menu or
+footer leaves a gap. Where the text length summed over a sliding window of lines
 surges, the article begins; where it dives to nothing, it ends.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the article's text.
 APART = frozenset("nav footer aside form dialog menu head".split())
+# Those that end a text; the others may stand within it.
+ENDS = frozenset("nav footer head".split())
+# Elements that hold one line each or may be left open; the others are containers of lines.
+LOOSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption colgroup option optgroup".split())
 # Words of a class, id or role that name a part which does not belong to the article, and words that may go with them.
 # A name with any other word, as in has-sidebar or post-header, says something else.
 APART_WORDS = re.compile(
@@ -100,22 +105,28 @@ def large_parts(page: str) -> set[int]:
     }
 
 
-def page_lines(page: str, spared: set[int] | None = None) -> list[str]:
-    """The text of each block in page order, with empty lines where a part was taken out.
+def page_lines(page: str, spared: set[int] | None = None) -> tuple[list[str], list[int], list[int]]:
+    """The text of each block in page order, with empty lines where a menu or footer was taken out.
 
-    Elements that begin at a place in ``spared`` are never taken out; by
+    Beside each line stand the least number of containers open since the line
+    before and the number open at the line. Elements that begin at a place in ``spared`` are never taken out; by
     default these are the ``large_parts``, looked for only if one was taken out.
     """
-    lines, text = [], []
+    lines, least, opened, text = [], [], [], []
     skipped, depth, articles, at = "", 0, 0, 0
-    linked, kept_size, part_size, largest = False, 0, 0, 0
+    containers: list[str] = []
+    open_names: Counter[str] = Counter()
+    level, linked, kept_size, part_size, largest = 0, False, 0, 0, 0
 
     def close(gap: int = 0) -> None:
+        nonlocal level
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line:
-            lines.append(line)
-        lines.extend([""] * gap)
+        for added in [line] * bool(line) + [""] * gap:
+            lines.append(added)
+            least.append(level)
+            level = len(containers)
+            opened.append(level)
 
     for tag in TOKEN.finditer(page):
         piece = page[at : tag.start()]
@@ -149,13 +160,24 @@ def page_lines(page: str, spared: set[int] | None = None) -> list[str]:
         if name == "article":
             articles = max(0, articles + (-1 if closing else 1))
         if not closing and name not in VOID and tag.start() not in (spared or ()) and is_apart(name, attributes, articles > 0):
-            # Adverts and notices interrupt an article; menus, forms and footers end it.
-            close(WINDOW if name in APART and not articles else 1)
+            # Menus and footers end a text; adverts, notices, asides and forms interrupt it.
+            close(WINDOW if name in ENDS and not articles else 0)
             skipped, depth = name, 1
         elif name == "br":
             text.append(" ")
         elif name not in INLINE:
             close()
+            if name in VOID or name in LOOSE:
+                continue
+            if not closing:
+                containers.append(name)
+                open_names[name] += 1
+            elif open_names[name]:
+                ended = ""
+                while ended != name:
+                    ended = containers.pop()
+                    open_names[ended] -= 1
+                level = min(level, len(containers))
     rest = 0 if linked else len(page[at:].strip())
     if skipped:
         largest = max(largest, part_size + rest)
@@ -164,28 +186,43 @@ def page_lines(page: str, spared: set[int] | None = None) -> list[str]:
     close()
     if spared is None and largest >= SURGE and 2 * largest > kept_size + part_size + rest and (large := large_parts(page)):
         return page_lines(page, large)
-    return lines
+    return lines, least, opened
 
 
 def main_text(page: str | None) -> str:
     """Lines between surge and dive points, joined by line feeds.
 
     A region runs from the first line with text to the dive, where a whole
-    window has none. Regions in which the window sum surges are kept; if none
-    does, as on a very short page, the longest is.
+    window has none. Regions in which the window sum surges are kept, with all
+    other lines in the container that holds such a region; if none surges, as
+    on a very short page, the longest is kept.
     """
-    regions: list[list[str]] = [[]]
+    lines, least, opened = page_lines(page or "")
+    regions: list[list[int]] = [[]]
     empty = 0
-    for line in page_lines(page or ""):
+    for i, line in enumerate(lines):
         empty = 0 if line else empty + 1
         if line:
-            regions[-1].append(line)
+            regions[-1].append(i)
         elif empty == WINDOW:
             regions.append([])
-    sizes = [[len(line) for line in region] for region in regions]
-    surges = [max((sum(size[i : i + WINDOW]) for i in range(len(size))), default=0) for size in sizes]
-    kept = [region for region, surge in zip(regions, surges) if surge >= SURGE] or [max(regions, key=lambda region: sum(map(len, region)))]
-    return "\n".join(line for region in kept for line in region)
+    sizes = [[len(lines[i]) for i in region] for region in regions]
+    surging = [region for region, size in zip(regions, sizes) if max((sum(size[i : i + WINDOW]) for i in range(len(size))), default=0) >= SURGE]
+    if not surging:
+        return "\n".join(lines[i] for i in regions[max(range(len(regions)), key=lambda r: sum(sizes[r]))])
+    # As many containers are open everywhere between the lines of one, so lines belong to it until fewer are.
+    homes = {i: home for region in surging for home in [min([opened[region[0]], *least[region[0] + 1 : region[-1] + 1]])] for i in region}
+    kept = set(homes)
+    for order, step in ((range(len(lines)), 0), (range(len(lines) - 1, -1, -1), 1)):
+        home = None
+        for i in order:
+            if home is not None and i + step < len(lines) and least[i + step] < home:
+                home = None
+            if i in homes:
+                home = homes[i] if home is None else min(home, homes[i])
+            if home is not None:
+                kept.add(i)
+    return "\n".join(lines[i] for i in sorted(kept) if lines[i])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def test_main_text(page, text):
 LONG = "A paragraph with enough words to make the text length surge over the limit of a window of lines, and with some more words after them."
 
 
+@pytest.mark.parametrize("part", ["<aside>Note</aside>", "<form>Name</form>", '<div class="ad">Buy</div>' * 3, "<nav>Contents</nav>"])
+def test_short_lines_beside_a_removed_part_stay(part):
+    page = f"<body><div><h1>Title</h1>{part}<p>{LONG}</p>{part}<p>The end.</p></div><nav>Menu</nav><div>Elsewhere</div></body>"
+    assert extract.main_text(page) == f"Title\n{LONG}\nThe end."
+
+
 @pytest.mark.parametrize(
     "opening", ['<div class="content has-sidebar">', '<div id="page" class="no-sidebar">', '<div class="sidebar">', '<form id="search">', '<div class="ad"><div class="widget">']
 )
