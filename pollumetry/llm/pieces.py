@@ -23,6 +23,8 @@ from sentencepiece import SentencePieceProcessor
 NBEST = 4
 SPACE = "▁"
 REMEMBERED_WORDS = 400_000
+# Documents returned at a time, each with the ids of all its segmentations.
+ROWS_AT_ONCE = 1000
 # Runs of letters or of other characters, each after any spaces; superscript digits go with the others.
 STRETCHES = re.compile(f"\n|{SPACE}*[^\\W\\d_²³¹]+|{SPACE}*(?:[^{SPACE}\n\\w]|[\\d_²³¹])+|{SPACE}+")
 
@@ -50,23 +52,23 @@ class PieceLattice:
         # feed. The lattice then falls apart wherever one kind follows the other.
         self.words = STRETCHES if all(STRETCHES.fullmatch(piece) for piece in self.pieces) else re.compile(r"(?s).+")
         self.known: dict[str, tuple[bytes, float, float]] = {}
-        self.lost: dict[str, tuple[float, ...]] = {}
+        self.others: dict[str, list[tuple[float, bytes]]] = {}
 
     def spelt(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of the byte pieces for a character that has no piece."""
         ids = tuple(self.byte_ids[b] for b in character.encode("utf-8", "surrogatepass"))
         return self.byte_score * len(ids), ids
 
-    def edges(self, word: str) -> tuple[list[float], list[list[tuple[float, int, float]]]]:
-        """Forward Viterbi pass: the best score up to each position, and all edges into it as (best total, start, score)."""
+    def edges(self, word: str) -> tuple[list[float], list[list[tuple[float, int, float, tuple[int, ...]]]]]:
+        """Forward Viterbi pass: the best score up to each position, and all edges into it as (best total, start, score, ids)."""
         best: list[float] = [0.0]
-        into: list[list[tuple[float, int, float]]] = [[]]
+        into: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[]]
         for end in range(1, len(word) + 1):
             here = []
             for start in range(max(0, end - self.longest), end):
                 found = self.pieces.get(word[start:end]) or (self.spelt(word[start]) if end == start + 1 else None)
                 if found:
-                    here.append((best[start] + found[0], start, found[0]))
+                    here.append((best[start] + found[0], start, *found))
             best.append(max(here)[0])
             into.append(here)
         return best, into
@@ -98,29 +100,36 @@ class PieceLattice:
             ids.append(part)
         return array("I", [i for part in reversed(ids) for i in part]).tobytes(), best[size], gap
 
-    def losses(self, word: str) -> tuple[float, ...]:
-        """How much less than the best one the next segmentations score: A* from the end with exact forward scores."""
+    def next_paths(self, word: str, first: bytes) -> list[tuple[float, bytes]]:
+        """The next segmentations after the ``first``, as (how much less they score, ids): A* from the end with exact forward scores."""
         best, into = self.edges(word)
-        # An entry stands for all paths that end alike: (minus the best total of any of them, position, score from there on).
-        waiting = [(-best[-1], len(word), 0.0)]
-        found: list[float] = []
+        # An entry stands for all paths that end alike: (minus the best total of any of them, position, score from there
+        # on, its number, ids from there on as nested pairs).
+        waiting: list[tuple] = [(-best[-1], len(word), 0.0, 0, None)]
+        pushed = 0
+        found: list[tuple[float, bytes]] = []
         while waiting and len(found) < self.nbest:
-            _, at, after = heapq.heappop(waiting)
+            _, at, after, _, path = heapq.heappop(waiting)
             if not at:
-                found.append(best[-1] - after)
-            for total, start, score in into[at]:
-                heapq.heappush(waiting, (-(total + after), start, score + after))
-        return tuple(found[1:])
-
-    def encode(self, text: str) -> tuple[bytes, list[float]]:
-        """Piece ids of the best segmentation (32-bit integers) and the scores of the ``nbest`` best ones.
+                ids = array("I")
+                while path:
+                    part, path = path
+                    ids.extend(part)
+                found.append((max(0.0, best[-1] - after), ids.tobytes()))
+            for total, start, score, part in into[at]:
+                pushed += 1
+                heapq.heappush(waiting, (-(total + after), start, score + after, pushed, (part, path)))
+        return [other for other in found if other[1] != first][: self.nbest - 1]
+
+    def encode(self, text: str) -> tuple[bytes, list[float], list[bytes]]:
+        """Piece ids of the best segmentation (32-bit integers), the scores of the ``nbest`` best ones, and the ids of those after the best.
 
         A further segmentation of the whole text differs from the best one in
         some stretches; only those that lose least by it can matter.
         """
         if not text:
-            return b"", [0.0]
-        for memory in (self.known, self.lost):
+            return b"", [0.0], []
+        for memory in (self.known, self.others):
             if len(memory) > REMEMBERED_WORDS:
                 memory.clear()
         known, ids, total, gaps = self.known, [], 0.0, []
@@ -130,17 +139,24 @@ class PieceLattice:
                 found = self.best_path(word)
                 if len(word) <= 64:
                     known[word] = found
+            gaps.append((found[2], len(ids), word))
             ids.append(found[0])
             total += found[1]
-            gaps.append((found[2], word))
-        less = [0.0]
-        for gap, word in heapq.nsmallest(self.nbest - 1, gaps):
+        # Segmentations as (how much less they score, the stretches that differ with their ids).
+        ranked: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
+        for gap, place, word in heapq.nsmallest(self.nbest - 1, gaps):
             if gap < math.inf:
-                lost = self.lost.get(word)
-                if lost is None:
-                    lost = self.lost[word] = self.losses(word)
-                less = heapq.nsmallest(self.nbest, [a + b for a in less for b in (0.0, *lost)])
-        return b"".join(ids), [total - x for x in less]
+                others = self.others.get(word)
+                if others is None:
+                    others = self.others[word] = self.next_paths(word, ids[place])
+                ranked = heapq.nsmallest(self.nbest, ranked + [(a + b, (*changed, (place, other))) for a, changed in ranked for b, other in others])
+        further = []
+        for _, changed in ranked[1:]:
+            parts = ids.copy()
+            for place, other in changed:
+                parts[place] = other
+            further.append(b"".join(parts))
+        return b"".join(ids), [total - less for less, _ in ranked], further
 
     def decode(self, ids: bytes) -> str:
         """The text that piece ids stand for; exact, including all white space."""
@@ -148,22 +164,27 @@ class PieceLattice:
 
 
 def encoded(docs: DataFrame, model_file: str, nbest: int = NBEST) -> DataFrame:
-    """Add ``piece_ids`` (binary, 32-bit ids of the best segmentation) and ``scores`` (of the ``nbest`` best) to documents.
+    """Add the ``nbest`` best segmentations to documents.
 
-    Null texts give null; empty texts have no pieces and the single score 0.
+    ``piece_ids`` (binary, 32-bit ids) is the best one, ``further_ids`` lists
+    those after it, and ``scores`` has the score of each, the best first. Null
+    texts give null; empty texts have no pieces and the single score 0.
     Columns of those names that ``docs`` may already have are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    docs = docs.drop("piece_ids", "scores")
+    docs = docs.drop("piece_ids", "scores", "further_ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(shared.value, nbest)
         for batch in batches:
-            found = [(None, None) if (text := cell.as_py()) is None else lattice.encode(text) for cell in batch["text"]]
-            added = [pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.list_(pa.float64()))]
-            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "piece_ids", "scores"])
-
-    schema = docs.select("*", F.lit(None).cast("binary").alias("piece_ids"), F.lit(None).cast("array<double>").alias("scores")).schema
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(first, ROWS_AT_ONCE)
+                found = [(None, None, None) if (text := cell.as_py()) is None else lattice.encode(text) for cell in rows["text"]]
+                added = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.binary(), pa.list_(pa.float64()), pa.list_(pa.binary())))]
+                yield pa.record_batch([*rows.columns, *added], [*rows.schema.names, "piece_ids", "scores", "further_ids"])
+
+    added = [F.lit(None).cast(kind).alias(name) for name, kind in (("piece_ids", "binary"), ("scores", "array<double>"), ("further_ids", "array<binary>"))]
+    schema = docs.select("*", *added).schema
     return docs.mapInArrow(cut, schema)
 
 

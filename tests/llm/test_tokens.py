@@ -80,6 +80,17 @@ def test_nbest_scores_equal_all_segmentations(tokenizer_dir):
         assert np.allclose(lattice.encode(text)[1], expected)
 
 
+def test_nbest_ids_are_different_segmentations_with_their_scores(tokenizer_dir):
+    lattice = pieces.PieceLattice(open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb").read())
+    score_of = {i: score for score, (i,) in lattice.pieces.values()} | dict.fromkeys(lattice.byte_ids, lattice.byte_score)
+    for text in ["the inn", "a\nb  c", "one. two one. two", "☃é", "aaaaaaaaaaaa " * 30]:
+        best, scores, further = lattice.encode(text)
+        assert len({best, *further}) == len(scores) == (1 if text == "☃é" else lattice.nbest)
+        for ids, score in zip([best, *further], scores):
+            assert lattice.decode(ids) == text
+            assert math.isclose(sum(score_of[i] for i in memoryview(ids).cast("I")), score, rel_tol=1e-9)
+
+
 def test_pieces_round_trip(documents, tokenizer_dir):
     texts = ["Hello  world\n\tx é ☃ ", "", None, " lead", "\x00\r\n漢字 " * 50, "a" * 5000]
     path = f"{tokenizer_dir}/piece_bpe_32k.model"
