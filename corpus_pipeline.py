@@ -42,8 +42,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each remaining document lies in the training sequences."""
-    return packing.packed_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """The tokens of each remaining document and where they lie in the training sequences."""
+    rows = packing.packed_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    return rows.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -300,12 +300,10 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every token of ``docs`` lies in the packed sequences, with a checksum of each piece's ids.
+    """The tokens of ``docs`` and where they lie in the packed sequences, which ``sequences`` assembles.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns ``doc_id, piece, start, length, ids, sequence_id, offset``.
     Null and empty texts are pieces of one token; an empty table gives no rows;
     other columns of ``docs`` are ignored.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity)
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(checked, capacity)
+    return pack(token_pieces(docs, tokenizer_file, capacity), capacity)

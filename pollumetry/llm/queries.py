@@ -18,8 +18,9 @@ def tokenizer_path(name: str) -> str:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into as few 4096-token training sequences as possible."""
-    return packing.packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """Pack all documents into as few 4096-token training sequences as possible; a checksum stands for each piece's ids."""
+    packed = packing.packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_packed_sequences_hold_every_document(documents, tokenizer_dir):
     rng = random.Random(5)
     texts = [" ".join(rng.choices(["the", "Of", "sensor", "reading.", "42"], k=rng.randrange(90))) for _ in range(80)] + [None, "", "the " * 700]
     path = f"{tokenizer_dir}/word_bpe_49k.json"
-    rows = packing.pack(packing.token_pieces(documents(texts, piece=["x"] * len(texts)), path, 64), 64)
+    rows = packing.packed_documents(documents(texts, piece=["x"] * len(texts)), path, 64)
     joined = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packing.sequences(rows).collect()}
     whole = Tokenizer.from_file(path)
     back = defaultdict(dict)
