@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollumetry.session import scratch_path
@@ -57,3 +57,18 @@ def components(edges: DataFrame) -> DataFrame:
             break
         before = after
     return labels
+
+
+def global_ranks(rows: DataFrame, *order: Column) -> DataFrame:
+    """Number all ``rows`` from 1 in the given order, as ``rank``, without sorting them in one task.
+
+    Rows are dealt into ranges of the order, written so that the ranges stay as
+    they are if a task is repeated, and numbered within each range on from the
+    number of rows in the ranges before it.
+    """
+    ranges = stored(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)  # One row per range.
+    starts = ranges.groupBy("range_id").agg(F.count("*").alias("n")).select("range_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("range_id").orderBy(*order))
+    numbered = ranges.withColumn("rank", within).join(F.broadcast(starts), "range_id")
+    return numbered.withColumn("rank", F.col("rank") + F.col("before")).drop("range_id", "before")

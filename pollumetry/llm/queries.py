@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollumetry.llm import exact, extract, language, lines, packing, pieces, simhash, suffix_tree, topk, toxicity
+from pollumetry.llm import decontamination, exact, extract, language, lines, packing, pieces, resampling, simhash, suffix_tree, topk, toxicity
 from pollumetry.llm.common import id_fold, in_training
 from pollumetry.sources.tables import read_table
 
@@ -75,3 +75,16 @@ def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole = pieces.decoded(pieces.encoded(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file), model_file)
     count = (F.octet_length("piece_ids") / 4).cast("long")
     return whole.select("doc_id", count.alias("n_pieces"), F.crc32("piece_ids").alias("ids_crc32"), "scores", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"), "piece_ids", "further_ids")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, those whose words resemble the benchmark texts most often."""
+    return resampling.resampled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say for all documents how many of their words lie in passages of benchmark items, and of which; a checksum stands for the item ids."""
+    found = decontamination.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, passage: total + passage["n_words"])
+    counted = found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"))
+    return counted.withColumn("contaminated", F.col("n_hit") > 0)
