@@ -159,6 +159,25 @@ def typed_readings(
     )
 
 
+def pollution_messages(records: DataFrame) -> DataFrame:
+    """One narrow row per record with P1 or P2 readings: ``digest``, ``sensor_id``, ``event_time``, ``levels``.
+
+    ``digest`` is the SHA-256 of the record's bytes, so deliveries of one
+    message share it. ``levels`` holds (pollution_type, level) per reading.
+    """
+    m = F.col("_m")
+    parsed = parse_json_object(_with_text(records), "_text", MEASUREMENT_READINGS, "_m")
+    wanted = F.filter(m["sensordatavalues"], lambda r: r["value_type"].isin(list(POLLUTANT_TYPES)))
+    levels = F.transform(wanted, lambda r: F.struct(r["value_type"].alias("pollution_type"), float_level(r["value"]).alias("level")))
+    rows = parsed.select(
+        F.unhex(F.sha2("value", 256)).alias("digest"),
+        m["sensor"]["id"].alias("sensor_id"),
+        parse_event_time(m["timestamp"]).alias("event_time"),
+        levels.alias("levels"),
+    )
+    return rows.where(F.size("levels") > 0)
+
+
 def pollution_readings(records: DataFrame, keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """P1 and P2 readings of the transport records, one row per reading."""
     return typed_readings(records, POLLUTANT_TYPES, keep)

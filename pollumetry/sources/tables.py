@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SENSOR_MESSAGES = "sensor_messages"
@@ -25,3 +26,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A path pattern a file stream can read for table ``name`` (a single file or a folder)."""
     return table_path(tables_dir, name) + "*"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet files with the given schema; no rows if nothing was written to ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,6 +9,7 @@ report. Update and append modes bound the state with the watermark.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollumetry.operators.readings import pollution_readings
+from pollumetry.operators.readings import pollution_messages, pollution_readings
 from pollumetry.operators.windows import REPORT_LATENESS, encode_report_json, threshold_alerts, windowed_average
-from pollumetry.sources.transport import read_stream
+from pollumetry.sources.transport import read_stream, read_stream_from_latest
 from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content, start_value_sink
 
 SINKS = ("report", "alert")
@@ -30,6 +31,63 @@ def report_and_alerts(stream: DataFrame, lateness: str = REPORT_LATENESS) -> dic
     return {"report": report, "alert": threshold_alerts(report)}
 
 
+def report_counting_once(stream: DataFrame) -> DataFrame:
+    """The report of a transport stream with every message counted once, however often it was delivered.
+
+    The digests of all counted messages stay in the query's state, without
+    expiry, so a copy is known however late it comes. That state grows with
+    the number of different messages, by 32 bytes and a key each. Records are reduced to their
+    levels before they are dealt out by digest. Windows have no watermark, so
+    late readings count too.
+    """
+    once = pollution_messages(stream).dropDuplicates(["digest"])
+    return windowed_average(once.select("sensor_id", "event_time", F.inline("levels")))
+
+
+def start_report_once(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    source_options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+    folder_writer: Callable[[str], BatchWriter] = batch_folder_writer,
+) -> StreamingQuery:
+    """Start or resume the exactly-once report in ``work_dir``.
+
+    Each micro-batch stores the windows it changed in a folder of its own
+    number. A micro-batch repeated after a failure replaces that folder with
+    the same rows, and ``stored_report`` takes the newest version of a window.
+    """
+    values = encode_report_json(report_counting_once(read_stream(spark, source, options=source_options)))
+    return start_value_sink(
+        values, "report-once", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger, folder_writer=folder_writer
+    )
+
+
+def stored_report(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The report as stored by ``start_report_once`` or ``start_report_from_latest``, one row per window."""
+    return final_content(spark, f"{work_dir}/report", "update")
+
+
+def start_report_from_latest(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    source_format: str = "parquet",
+    source_options: dict[str, str] | None = None,
+    first_start: dt.datetime | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the report at the topic's latest position, or resume it in ``work_dir`` from where it stopped.
+
+    What the topic held before the first start never counts; what arrives
+    while the job is down counts once it runs again, whatever its event time.
+    """
+    stream = read_stream_from_latest(spark, source, f"{work_dir}/first-start", source_format, source_options, first_start)
+    values = encode_report_json(windowed_average(pollution_readings(stream, keep=())))
+    return start_value_sink(values, "report-from-latest", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger)
+
+
 def start_report_alert(
     spark: SparkSession,
     source: str,
@@ -97,6 +155,16 @@ def run_until_drained(
     return parts[0].unionByName(parts[1])
 
 
+def stop_after_batches(query: StreamingQuery, limit: int, poll_s: float = 0.2) -> None:
+    """Stop a query once it has finished ``limit`` micro-batches with input, unless it ends before."""
+    while query.isActive:
+        if sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0) >= limit:
+            query.stop()
+            break
+        time.sleep(poll_s)
+    query.awaitTermination()
+
+
 def run_with_restarts(
     spark: SparkSession,
     source: str,
@@ -113,14 +181,7 @@ def run_with_restarts(
     opts = dict(source_options or {})
     opts.setdefault("maxFilesPerTrigger", "1")
     for limit in stops_after_batches:
-        query = start_report_alert(spark, source, work_dir, source_options=opts, names=("report",))["report"]
-        while query.isActive:
-            progress = query.recentProgress
-            if sum(1 for p in progress if p.get("numInputRows", 0) > 0) >= limit:
-                query.stop()
-                break
-            time.sleep(poll_s)
-        query.awaitTermination()
+        stop_after_batches(start_report_alert(spark, source, work_dir, source_options=opts, names=("report",))["report"], limit, poll_s)
     final = start_report_alert(spark, source, work_dir, source_options=opts, names=("report",))["report"]
     final.awaitTermination()
     return final_content(spark, f"{work_dir}/sinks/report", "complete")
