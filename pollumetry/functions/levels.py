@@ -31,3 +31,8 @@ def decimal_text_is_finite(text: Column) -> Column:
         & ~F.isnan(as_double)
         & (F.abs(as_double) < F.lit(float("inf")))
     )
+
+
+def is_finite(level: Column) -> Column:
+    """True for a number; false for null, NaN and the infinities."""
+    return level.isNotNull() & ~F.isnan(level) & (F.abs(level) < F.lit(float("inf")))

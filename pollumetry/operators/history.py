@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollumetry.functions.json import parse_json_object
+from pollumetry.functions.levels import is_finite
 from pollumetry.functions.time import parse_iso_utc, utc_date
 from pollumetry.operators.registry import registration_intervals
 from pollumetry.schemas import REPORT_JSON
@@ -29,8 +30,7 @@ APPROX_ACCURACY = 10_000
 
 
 def _finite(c: str) -> F.Column:
-    x = F.col(c)
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return is_finite(F.col(c))
 
 
 def decode_results(records: DataFrame) -> DataFrame:

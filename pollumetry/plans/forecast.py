@@ -20,6 +20,7 @@ from pollumetry.session import scratch_path
 from pollumetry.sources.tables import SENSOR_REGISTRY, read_table
 
 LAGS = 3
+SCORE_SCHEMA = "metric string, value double, rows bigint"
 FEATURES = [f"lag_{i}" for i in range(1, LAGS + 1)] + ["hour", "is_p2"]
 
 
@@ -69,7 +70,7 @@ def evaluate_forecast(spark: SparkSession, model: PipelineModel, test: DataFrame
             metrics.append((name, float(value) if value is not None else None, rows))
     finally:
         scored.unpersist()
-    return spark.createDataFrame(metrics, "metric string, value double, rows bigint")
+    return spark.createDataFrame(metrics, SCORE_SCHEMA)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,15 +112,31 @@ def score_forecast(spark: SparkSession, tables_dir: str, model_path: str | None
     return spark.read.parquet(target)
 
 
+def analyse_history(spark: SparkSession, history: DataFrame, registry: DataFrame, output_dir: str, cutoff_us: int | None = None) -> float | None:
+    """Prepare a history, split, train, score, and save features, model and scores under ``output_dir``.
+
+    Without a cutoff the last fifth of the history's time span is the test
+    period. Returns the root mean squared error there, null (and no model or
+    scores) if either period has no rows.
+    """
+    forecast_features(prepare_history(history, registry)).write.mode("overwrite").parquet(f"{output_dir}/features")
+    stored = spark.read.parquet(f"{output_dir}/features")
+    if cutoff_us is None:
+        first, last = stored.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
+        cutoff_us = last - (last - first) // 5 if first is not None else 0
+    train, test = split_by_time(stored, cutoff_us)
+    if train.isEmpty() or test.isEmpty():
+        return None
+    fit_forecast(train).write().overwrite().save(f"{output_dir}/model")
+    scores = evaluate_forecast(spark, PipelineModel.load(f"{output_dir}/model"), test)
+    scores.write.mode("overwrite").parquet(f"{output_dir}/scores")
+    return spark.read.parquet(f"{output_dir}/scores").where("metric = 'rmse'").first().value
+
+
 def forecast_workflow(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare history, split, train, score, and save model and scores under one folder."""
     base = output_dir or scratch_path(spark, "forecast")
-    prepared = prepare_history(stored_history(spark, tables_dir), read_table(spark, tables_dir, SENSOR_REGISTRY))
-    forecast_features(prepared).write.mode("overwrite").parquet(f"{base}/features")
-    stored = spark.read.parquet(f"{base}/features")
-    train, test = split_by_time(stored)
-    model = fit_forecast(train)
-    model.write().overwrite().save(f"{base}/model")
-    scores = evaluate_forecast(spark, PipelineModel.load(f"{base}/model"), test)
-    scores.write.mode("overwrite").parquet(f"{base}/scores")
+    error = analyse_history(spark, stored_history(spark, tables_dir), read_table(spark, tables_dir, SENSOR_REGISTRY), base, DEFAULT_CUTOFF_US)
+    if error is None:
+        return spark.createDataFrame([], SCORE_SCHEMA)
     return spark.read.parquet(f"{base}/scores")

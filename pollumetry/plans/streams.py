@@ -14,18 +14,32 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from pollumetry.operators.aqi import ALERT_LIMIT
+from pollumetry.operators.history import train_test_split
 from pollumetry.operators.readings import pollution_readings
+from pollumetry.plans.forecast import analyse_history
+from pollumetry.plans.history import DEFAULT_CUTOFF_US, stored_history
 from pollumetry.plans.reports import messages
 from pollumetry.session import scratch_path
-from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_MESSAGES, table_stream_path
+from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_MESSAGES, SENSOR_REGISTRY, read_table, table_stream_path
 from pollumetry.sources.telemetry import read_telemetry
 from pollumetry.sources.transport import read_stream
-from pollumetry.streaming import inference, landing, monitors, report_job
+from pollumetry.streaming import critical, inference, landing, monitors, report_job
+from pollumetry.streaming import live_forecast as forecasts
 from pollumetry.streaming.listener import TelemetryListener
 from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content
 
 
+def stop_when_drained(query: StreamingQuery) -> None:
+    """Let a query that runs at an interval read all that is there now, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def messages_stream_path(tables_dir: str) -> str:
     """The message table as a stream source."""
     return table_stream_path(tables_dir, SENSOR_MESSAGES)
@@ -151,14 +165,32 @@ def silent_sensors_stream(spark: SparkSession, tables_dir: str, source: str | No
 
 
 def batch_inference(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
-    """Published report records scored by the default (persistence) predictor, as published."""
+    """Published report records scored by the default (persistence) predictor in a micro-batch per second, as published."""
     work = scratch_path(spark, "inference")
-    inference.start_batch_inference(
-        spark, source or table_stream_path(tables_dir, RESULT_RECORDS), f"{work}/out", f"{work}/checkpoint", interval=None
-    ).awaitTermination()
+    stop_when_drained(inference.start_batch_inference(
+        spark, source or table_stream_path(tables_dir, RESULT_RECORDS), f"{work}/out", f"{work}/checkpoint", interval="1 second"
+    ))
     return spark.read.parquet(f"{work}/out")
 
 
+def live_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    cutoff_us: int = DEFAULT_CUTOFF_US,
+    interval: str = "1 second",
+) -> DataFrame:
+    """Train on the windows that end by the cutoff, then forecast the next level for every later result as it is published."""
+    work = scratch_path(spark, "live-forecast")
+    train = train_test_split(stored_history(spark, tables_dir), cutoff_us).where("split = 'train'")
+    if forecasts.train_next_level(train, f"{work}/model"):
+        stop_when_drained(forecasts.start_live_forecast(
+            spark, source or table_stream_path(tables_dir, RESULT_RECORDS), f"{work}/model", work, cutoff_us, interval, source_options=source_options
+        ))
+    return forecasts.published_forecasts(spark, work)
+
+
 def run_with_telemetry(
     spark: SparkSession,
     source: str,
@@ -221,3 +253,21 @@ def sink_summary(spark: SparkSession, work_dir: str, runs: DataFrame) -> DataFra
         found = final_content(spark, f"{work_dir}/sinks/{name}", "complete").agg(F.count("*").alias("result_rows")).select(F.lit(name).alias("sink"), "result_rows")
         rows = found if rows is None else rows.union(found)
     return counts.join(rows, "sink")
+
+
+def critical_alert_analysis(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    work_dir: str | None = None,
+    bucket_seconds: int = critical.DAY_SECONDS,
+    limit: int = ALERT_LIMIT,
+) -> DataFrame:
+    """Train and score a forecast on the history so far for each day whose alerts exceed a limit; the notices sent."""
+    work, registry = work_dir or scratch_path(spark, "critical-alerts"), read_table(spark, tables_dir, SENSOR_REGISTRY)
+    critical.start_critical_analysis(
+        spark, source or table_stream_path(tables_dir, RESULT_RECORDS), work, lambda history, path: analyse_history(spark, history, registry, path),
+        bucket_seconds=bucket_seconds, limit=limit, source_options=source_options,
+    ).awaitTermination()
+    return critical.notices(spark, work)
