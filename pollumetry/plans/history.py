@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollumetry.operators import history as H
 from pollumetry.operators import readings as R
+from pollumetry.operators import regions
 from pollumetry.operators.registry import latest_registration
 from pollumetry.session import scratch_path
 from pollumetry.plans.reports import messages
@@ -114,3 +115,14 @@ def result_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from the newest contributing event and ingestion to each published report record."""
     readings = R.pollution_readings(messages(spark, tables_dir), keep=("timestamp",))
     return H.result_latency(result_decode(spark, tables_dir), readings)
+
+
+def regional_report(spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None, table_path: str | None = None) -> DataFrame:
+    """Levels per country, location and sensor, with totals, made from daily summaries of the history.
+
+    Pass ``table_path`` to keep the summaries: later days are added with
+    ``regions.store_summaries``, and reports then read them alone.
+    """
+    target = table_path or scratch_path(spark, "daily-summaries")
+    regions.store_summaries(enrich_history(spark, tables_dir), target)
+    return regions.regional_report(spark, target, first_day, last_day)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollumetry.operators import readings as R
+from pollumetry.operators import weather
 from pollumetry.operators import windows as W
 from pollumetry.sources.tables import SENSOR_MESSAGES, read_table
 from pollumetry.sources.transport import decode_payload
@@ -61,3 +62,8 @@ def weather_window_average(
     """The sliding window average applied to weather reading types."""
     readings = R.typed_readings(messages(spark, tables_dir), types, keep=(), type_alias="reading_type")
     return W.windowed_average(readings, type_col="reading_type", out_level="level")
+
+
+def weather_pollution_correlation(spark: SparkSession, tables_dir: str, min_hours: int = weather.LEAST_HOURS) -> DataFrame:
+    """Correlation of hourly dust levels with temperature, humidity and pressure at the same location."""
+    return weather.weather_correlation(weather.hourly_means(messages(spark, tables_dir)), min_hours)

@@ -98,6 +98,15 @@ MEASUREMENT_PLACE = T.StructType(
     ]
 )
 
+# What was measured where and when, whichever sensor did it.
+PLACE_READINGS = T.StructType(
+    [
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("location", T.StructType([T.StructField("id", T.IntegerType())])),
+        T.StructField("sensordatavalues", READINGS),
+    ]
+)
+
 # Every field as text: used by validation, where a field only has to be present.
 MEASUREMENT_PRESENCE = T.StructType(
     [
