@@ -39,8 +39,15 @@ def is_json_object(text: Column) -> Column:
 
 
 def top_level_keys(text: Column) -> Column:
-    """Top-level field names of a JSON object, null for any other text."""
-    return F.when(is_json_object(text), F.json_object_keys(text))
+    """Top-level field names of a JSON object, null for any other text; the text is parsed once."""
+    wrapped, schema = _alone(text, T.MapType(T.StringType(), T.StringType()))
+    whole = lambda found: F.when((F.size(found["only"]) == 1) & (found["end"] == 1), F.map_keys(F.get(found["only"], F.lit(0))))
+    return F.when(text.rlike(r"^\s*\{"), F.get(F.transform(F.array(F.from_json(wrapped, schema, _PARSE_OPTIONS)), whole), F.lit(0)))
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name`` through a one-row generator, so that later steps read it instead of repeating it."""
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
 def quoted_decimals(text: Column) -> Column:

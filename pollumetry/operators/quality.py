@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollumetry.functions.json import parse_json_object, top_level_keys
+from pollumetry.functions.json import computed_once, parse_json_object, top_level_keys
 from pollumetry.functions.levels import decimal_text_is_finite, float_level
 from pollumetry.functions.time import parse_event_time, utc_date
 from pollumetry.schemas import (
@@ -104,25 +104,23 @@ def message_facts(records: DataFrame, types: Iterable[str] = ("P1", "P2")) -> Da
     )
 
 
-def schema_version(text: F.Column, keys: F.Column) -> F.Column:
-    """Declared version: the integer ``schema_version`` field, 1 when absent, null otherwise."""
+def with_schema_version(records: DataFrame) -> DataFrame:
+    """Add each record's top-level ``fields`` and declared ``schema_version``.
+
+    The version is the integer field of that name, 1 when absent, null
+    otherwise. Each message is parsed once for its fields; only those that
+    declare a version are read again for its value.
+    """
+    text, fields = F.col("value").cast("string"), F.col("fields")
     declared = F.from_json(text, _VERSION_FIELD, {"mode": "PERMISSIVE"})["schema_version"]
-    return (
-        F.when(keys.isNull(), F.lit(None).cast("int"))
-        .when(~F.array_contains(keys, "schema_version"), F.lit(1))
-        .otherwise(declared)
-    )
+    version = F.when(F.array_contains(fields, "schema_version"), declared).when(fields.isNotNull(), F.lit(1))
+    return computed_once(computed_once(records, "fields", top_level_keys(text)), "schema_version", version)
 
 
-def route_schema_versions(
-    records: DataFrame, supported: Iterable[int] = SUPPORTED_VERSIONS, keep: Iterable[str] = ("partition", "offset")
-) -> DataFrame:
+def route_schema_versions(records: DataFrame, supported: Iterable[int] = SUPPORTED_VERSIONS) -> DataFrame:
     """Add ``schema_version`` and ``route`` ('processed' when supported, else 'held') to each record."""
-    text = F.col("value").cast("string")
-    keys = top_level_keys(text)
-    versioned = records.withColumn("schema_version", schema_version(text, keys))
     route = F.when(F.col("schema_version").isin(list(supported)), F.lit("processed")).otherwise(F.lit("held"))
-    return versioned.withColumn("route", route)
+    return with_schema_version(records).drop("fields").withColumn("route", route)
 
 
 # Where each version keeps its readings; all other fields read alike.
@@ -166,13 +164,7 @@ def versioned_pollution_readings(routed: DataFrame, supported: Iterable[int] = S
 
 def schema_drift_census(records: DataFrame) -> DataFrame:
     """Records per (declared version, sorted set of top-level fields), with first and last ingestion."""
-    text = F.col("value").cast("string")
-    keys = top_level_keys(text)
-    tagged = records.select(
-        schema_version(text, keys).alias("schema_version"),
-        F.array_sort(F.array_distinct(keys)).alias("fields"),
-        "timestamp",
-    )
+    tagged = with_schema_version(records.select("value", "timestamp")).withColumn("fields", F.array_sort(F.array_distinct("fields")))
     return tagged.groupBy("schema_version", "fields").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_ingested"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollumetry.operators import anomalies as N
+from pollumetry.operators import corrections
 from pollumetry.operators import quality as Q
 from pollumetry.operators import readings as R
 from pollumetry.operators.health import sensor_health
@@ -81,6 +82,14 @@ def versioned_report(spark: SparkSession, tables_dir: str, supported: tuple[int,
     return windowed_average(Q.versioned_pollution_readings(routed, supported))
 
 
+def held_record_replay(spark: SparkSession, tables_dir: str, version: int = 3, store: str | None = None) -> DataFrame:
+    """The report over supported schema versions, with the held records of one more version merged in once it is supported."""
+    target = store or scratch_path(spark, "versioned-report")
+    corrections.store_report_and_hold(messages(spark, tables_dir), target)
+    corrections.replay_version(spark, target, version)
+    return corrections.merged_report(spark, target)
+
+
 def report_by_resolved_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window report with each reading at its event time, or its ingestion time when that is missing."""
     readings = R.pollution_readings(messages(spark, tables_dir), keep=("timestamp",))

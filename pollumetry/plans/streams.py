@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollumetry.operators.aqi import ALERT_LIMIT
+from pollumetry.operators.corrections import corrected_report
 from pollumetry.operators.history import train_test_split
 from pollumetry.operators.readings import pollution_readings
 from pollumetry.plans.forecast import analyse_history
@@ -26,7 +27,7 @@ from pollumetry.session import scratch_path
 from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_MESSAGES, SENSOR_REGISTRY, read_table, table_stream_path
 from pollumetry.sources.telemetry import read_telemetry
 from pollumetry.sources.transport import read_stream
-from pollumetry.streaming import critical, inference, landing, monitors, report_job
+from pollumetry.streaming import corrections, critical, inference, landing, monitors, report_job
 from pollumetry.streaming import live_forecast as forecasts
 from pollumetry.streaming.listener import TelemetryListener
 from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content
@@ -271,3 +272,11 @@ def critical_alert_analysis(
         bucket_seconds=bucket_seconds, limit=limit, source_options=source_options,
     ).awaitTermination()
     return critical.notices(spark, work)
+
+
+def late_reading_corrections(spark: SparkSession, tables_dir: str, source: str | None = None, source_options: dict[str, str] | None = None) -> DataFrame:
+    """Report windows as published when they closed, and as corrected with the readings that came too late."""
+    work = scratch_path(spark, "closing-report")
+    corrections.start_closing_report(spark, source or messages_stream_path(tables_dir), work, source_options).awaitTermination()
+    corrections.publish_rest(spark, work)
+    return corrected_report(spark, work)
