@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollumetry.functions.json import parse_json_object
+from pollumetry.functions.json import parse_json_object, quoted_decimals
 from pollumetry.functions.time import format_utc, parse_event_time
-from pollumetry.operators.readings import PARSED_COLUMNS
-from pollumetry.schemas import CORRUPT_FIELD, MEASUREMENT, with_corrupt_field
+from pollumetry.operators.readings import parse_measurements
+from pollumetry.schemas import MEASUREMENT
 
 
 def keyed_records(records: DataFrame) -> DataFrame:
@@ -39,32 +39,9 @@ def keyed_records(records: DataFrame) -> DataFrame:
 def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of measurements; one row per element.
 
-    Files are read whole (``multiLine``), against the fixed schema, with the
-    same flattening as parsed transport records.
+    Each file is read whole and cut into the texts of its elements, which are
+    then parsed like transport records, odd readings and numbers included.
     """
-    raw = (
-        spark.read.schema(with_corrupt_field(MEASUREMENT))
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_FIELD)
-        .json(path)
-    )
-    m = F.struct(*[F.col(f.name) for f in MEASUREMENT.fields])
-    flat = raw.select(m.alias("_m")).select(
-        F.col("_m.id").alias("measurement_id"),
-        parse_event_time(F.col("_m.timestamp")).alias("event_time"),
-        F.col("_m.location.id").alias("location_id"),
-        F.col("_m.location.latitude").alias("latitude"),
-        F.col("_m.location.longitude").alias("longitude"),
-        F.col("_m.location.altitude").alias("altitude"),
-        F.col("_m.location.country").alias("country"),
-        F.col("_m.location.exact_location").alias("exact_location"),
-        F.col("_m.location.indoor").alias("indoor"),
-        F.col("_m.sensor.id").alias("sensor_id"),
-        F.col("_m.sensor.pin").alias("sensor_pin"),
-        F.col("_m.sensor.sensor_type.id").alias("sensor_type_id"),
-        F.col("_m.sensor.sensor_type.name").alias("sensor_type_name"),
-        F.col("_m.sensor.sensor_type.manufacturer").alias("sensor_manufacturer"),
-        F.col("_m.sensordatavalues").alias("readings"),
-    )
-    return flat.select(*PARSED_COLUMNS)
+    files = spark.read.text(path, wholetext=True)
+    texts = F.from_json(quoted_decimals(F.col("value")), "array<string>", {"allowSingleQuotes": "false"})
+    return parse_measurements(files.select(F.explode(texts).alias("value")), keep=())

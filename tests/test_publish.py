@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import measurement, records
 from compare import assert_same_rows, spark_rows
 from pollumetry.operators.history import decode_results
 from pollumetry.operators.publish import keyed_records, read_json_array_files
@@ -53,6 +54,15 @@ def test_json_array_files_read_as_parsed_rows(spark, tables_dir):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def test_json_array_files_keep_readings_beside_odd_elements(spark, tmp_path):
+    # Made up for the test: an element that is no object, and numbers where text is expected.
+    odd = '{"id": 1, "location": {"latitude": 47.2860}, "sensordatavalues": ["x", {"id": 7, "value": 12.50, "value_type": "P1"}]}'
+    texts = [odd, measurement(2, "2024-01-01 12:00:00"), '{"id": 3, "sensordatavalues": "none"}']
+    (tmp_path / "a.json").write_text("[" + ", ".join(texts) + "]\n")
+    (tmp_path / "b.json").write_text("[]")
+    assert_same_rows(spark_rows(read_json_array_files(spark, str(tmp_path))), spark_rows(parse_measurements(records(spark, texts), keep=())))
+
+
 def test_publish_and_read_topic_folder(spark, tables_dir):
     from pollumetry.sources.transport import publish, read_topic
 
