@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollumetry.llm.ngrams import SPACE, hashed, letters
+from pollumetry.llm.ngrams import hashed, letters
 
 GRAM_SIZES = (2, 3)
 HASH_BITS = 12
@@ -25,10 +25,9 @@ UNDETERMINED = "und"
 
 def term_counts(text: str) -> np.ndarray | None:
     """Dampened n-gram counts of a text, or None if it has no letter."""
-    codes = letters(text)
-    if not (codes != SPACE).any():
+    if not any(map(str.isalpha, text)):
         return None
-    return np.log1p(np.bincount(hashed(codes, GRAM_SIZES, HASH_BITS), minlength=1 << HASH_BITS)).astype(np.float32)
+    return np.log1p(np.bincount(hashed(letters(text), GRAM_SIZES, HASH_BITS), minlength=1 << HASH_BITS)).astype(np.float32)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:

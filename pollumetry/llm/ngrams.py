@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 SPACE = 32
-# Which code points of the basic plane are letters; characters beyond it count as letters.
+# Which code points of the basic plane are letters; n-grams keep all characters beyond it, such as rare ideographs and emoji.
 LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 # Odd 64-bit multiplier that spreads n-grams over the hash range.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)

@@ -175,27 +175,27 @@ def size_groups(lengths: np.ndarray, counts: np.ndarray, groups: int) -> np.ndar
 
 
 def fullest_configuration(sizes: list[int], stock: dict[int, int], capacity: int) -> dict[int, int]:
-    """The multiset of rounded sizes in stock that starts with the largest and leaves the least room."""
-    largest = sizes[0]
-    best: tuple[int, dict[int, int]] = (capacity - largest, {largest: 1})
-
-    def extend(i: int, room: int, chosen: dict[int, int]) -> bool:
-        nonlocal best
-        if room < best[0]:
-            best = (room, dict(chosen))
-        if not best[0] or room < sizes[-1]:
-            return not best[0]
-        for j in range(i, len(sizes)):
-            size = sizes[j]
-            if size <= room and chosen.get(size, 0) < stock[size]:
-                chosen[size] = chosen.get(size, 0) + 1
-                if extend(j, room - size, chosen):
-                    return True
-                chosen[size] -= 1
-        return False
-
-    extend(0, capacity - largest, {largest: 1})
-    return {size: n for size, n in best[1].items() if n}
+    """The multiset of rounded sizes in stock that starts with the largest and leaves the least room.
+
+    ``sizes`` fall. Sums that the smaller sizes can make are kept as the bits
+    of a number, so the work is bounded by the sizes and the capacity. Of
+    equally full configurations, the one with more of the larger sizes is taken.
+    """
+    room = capacity - sizes[0]
+    left = {size: min(stock[size] - (size == sizes[0]), room // size) for size in sizes}
+    sums = [1]
+    for size in reversed(sizes):
+        reached = sums[-1]
+        for _ in range(left[size]):
+            reached |= reached << size & (1 << room + 1) - 1
+        sums.append(reached)
+    rest, chosen = sums.pop().bit_length() - 1, {sizes[0]: 1}
+    for size in sizes:
+        smaller = sums.pop()
+        count = next(n for n in range(min(left[size], rest // size), -1, -1) if smaller >> rest - n * size & 1)
+        rest -= count * size
+        chosen[size] = chosen.get(size, 0) + count
+    return {size: n for size, n in chosen.items() if n}
 
 
 def plan_packing(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> Plan:

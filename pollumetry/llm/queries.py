@@ -70,11 +70,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut all documents into pieces, decode them again and report both: piece count and checksum, the scores of the best segmentations, whether the text came back unchanged, and the ids of each segmentation."""
-    model_file = tokenizer_path("piece_bpe_32k.model")
-    whole = pieces.decoded(pieces.encoded(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file), model_file)
+    """Cut all documents into pieces: count and checksum of the best segmentation, whether it decodes to the same text, its ids, and the scores and differences of the next best ones."""
+    whole = pieces.encoded(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model"))
     count = (F.octet_length("piece_ids") / 4).cast("long")
-    return whole.select("doc_id", count.alias("n_pieces"), F.crc32("piece_ids").alias("ids_crc32"), "scores", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"), "piece_ids", "further_ids")
+    restored = F.coalesce("restored", F.lit(True))
+    return whole.select("doc_id", count.alias("n_pieces"), F.crc32("piece_ids").alias("ids_crc32"), "scores", restored.alias("restored"), "piece_ids", "changes")
 
 
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyspark.sql.functions as F
@@ -84,7 +86,13 @@ def test_nbest_ids_are_different_segmentations_with_their_scores(tokenizer_dir):
     lattice = pieces.PieceLattice(open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb").read())
     score_of = {i: score for score, (i,) in lattice.pieces.values()} | dict.fromkeys(lattice.byte_ids, lattice.byte_score)
     for text in ["the inn", "a\nb  c", "one. two one. two", "☃é", "aaaaaaaaaaaa " * 30]:
-        best, scores, further = lattice.encode(text)
+        best, scores, changes = lattice.encode(text)
+        further = []
+        for one in changes:
+            ids = best
+            for at, removed, new in reversed(one):
+                ids = ids[: 4 * at] + new + ids[4 * (at + removed) :]
+            further.append(ids)
         assert len({best, *further}) == len(scores) == (1 if text == "☃é" else lattice.nbest)
         for ids, score in zip([best, *further], scores):
             assert lattice.decode(ids) == text
@@ -95,7 +103,12 @@ def test_pieces_round_trip(documents, tokenizer_dir):
     texts = ["Hello  world\n\tx é ☃ ", "", None, " lead", "\x00\r\n漢字 " * 50, "a" * 5000]
     path = f"{tokenizer_dir}/piece_bpe_32k.model"
     rows = pieces.decoded(pieces.encoded(documents(texts, scores=["x"] * len(texts)), path), path).orderBy("doc_id").collect()
-    assert [row.decoded for row in rows] == texts
+    assert [row.decoded for row in rows] == texts and [row.restored for row in rows] == [None if text is None else True for text in texts]
+    whole = pieces.encoded(documents(texts), path).select("text", "piece_ids", "scores", pieces.further_ids().alias("further")).where("text <> ''")
+    for row in whole.collect():
+        assert len({bytes(row.piece_ids), *map(bytes, row.further)}) == len(row.scores)
+        again = documents(["x"] * len(row.further)).join(documents(["x"] * len(row.further)).sparkSession.createDataFrame(enumerate(row.further), "doc_id long, piece_ids binary"), "doc_id")
+        assert all(r.decoded == row.text for r in pieces.decoded(again, path).collect())
     assert pieces.encoded(documents([]), path).collect() == []
 
 
@@ -127,3 +140,22 @@ def test_suffix_tree_is_a_distribution_and_base_score_is_exact(documents):
 
 def test_folds_follow_the_checksum_of_the_id(documents):
     assert [row.fold for row in documents(["a"] * 12).select(id_fold(F.col("doc_id"), 5).alias("fold")).collect()] == [zlib.crc32(str(i).encode()) % 5 for i in range(12)]
+
+
+def test_close_lengths_are_planned_at_once():
+    started = time.process_time()
+    plan = packing.plan_packing({length: 7 * length % 90 + 10 for length in range(520, 568)})
+    assert time.process_time() - started < 5
+    tokens = sum(length * (7 * length % 90 + 10) for length in range(520, 568))
+    assert plan.sequences <= 1.05 * max(tokens / 4096, sum(7 * length % 90 + 10 for length in range(520, 568)) / 7)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.dictionaries(st.integers(13, 99), st.integers(1, 4), min_size=1, max_size=6))
+def test_fullest_configuration_is_the_best_of_all(stock):
+    sizes = sorted(stock, reverse=True)
+    every = [dict(zip(sizes, n)) for n in product(*[range(stock[size] + 1) for size in sizes]) if n[0]]
+    fits = [sum(size * n for size, n in one.items()) for one in every]
+    found = packing.fullest_configuration(sizes, stock, 100)
+    assert sum(size * n for size, n in found.items()) == max(total for total in fits if total <= 100)
+    assert found[sizes[0]] and all(n <= stock[size] for size, n in found.items())
