@@ -3,16 +3,22 @@
 A text is lower-cased (A-Z), its words are joined by single spaces and an end
 mark follows. The tree predicts each byte of that from the longest retained
 context before it.
+
+The tree is a table of n-grams that grows with the training texts. Texts are
+dealt into blocks; each block asks for the distinct n-grams and words it holds
+and gets their probabilities back, so no task needs the whole tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,15 +26,12 @@ from pollumetry.llm.common import stored
 
 END = b"\n"
 DEPTH = 6
-# A context must make up this share of all positions, so there are at most DEPTH / LEAST_CONTEXT_SHARE of them.
-LEAST_CONTEXT_SHARE = 1e-5
 # Least divergence of a context's next bytes from those of its suffix, in nats over all its occurrences.
 LEAST_DIVERGENCE = 20.0
 # Occurrences that the distribution of the suffix counts for in that of a context.
 SUFFIX_WEIGHT = 4.0
-# Words with this share of all training tokens are sent to every task: at most 1 / FREQUENT_SHARE words of 16 bytes.
-FREQUENT_SHARE = 1e-6
-COUNTED_AT_ONCE = 4_000_000
+# Bytes of text that share one lookup table, and n-grams sorted or looked up at a time.
+BLOCK_BYTES, AT_ONCE = 32_000_000, 4_000_000
 WORDS, GRAMS = 0, 1
 
 
@@ -42,179 +45,158 @@ def token_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, [*words, END]), np.uint64, len(words) + 1).view(np.int64)
 
 
-def symbols(words: list[bytes]) -> bytes:
-    """The bytes to predict, after as many end marks as a context is deep."""
-    return END * DEPTH + b" ".join(words) + END
+def packed_grams(text: bytes) -> Iterator[np.ndarray]:
+    """Each byte of a text and its end with the ``DEPTH`` bytes before it as one number, the latest byte lowest."""
+    data = np.frombuffer(END * DEPTH + text + END, np.uint8)
+    for start in range(0, len(data) - DEPTH, AT_ONCE):
+        part = data[start : start + AT_ONCE + DEPTH]
+        gram = part[: len(part) - DEPTH].astype(np.int64)
+        for i in range(1, DEPTH + 1):
+            gram = gram << 8 | part[i : len(part) - DEPTH + i]
+        yield gram
 
 
-def packed_grams(data: np.ndarray) -> np.ndarray:
-    """Each byte with the ``DEPTH`` bytes before it as one number, the latest byte lowest."""
-    gram = data[: len(data) - DEPTH].astype(np.int64)
-    for i in range(1, DEPTH + 1):
-        gram = gram << 8 | data[i : len(data) - DEPTH + i]
-    return gram
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Deal texts into blocks of about ``BLOCK_BYTES``: ``block, doc_id, held_out`` and the joined words as ``text``."""
 
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            blocks, texts = [], []
+            for text in batch["text"]:
+                texts.append(b" ".join(words_of(text.as_py())))
+                blocks.append(block)
+                size += len(texts[-1]) + 1
+                if size >= BLOCK_BYTES:
+                    block, size = block + 1, 0
+            yield pa.record_batch([pa.array(blocks, pa.int64()), batch["doc_id"], batch["held_out"], pa.array(texts, pa.binary())], ["block", "doc_id", "held_out", "text"])
 
-def training_counts(docs: DataFrame) -> DataFrame:
-    """Count tokens and byte n-grams of all ``docs``: ``kind``, ``key`` and ``n``. Tasks add up their own counts first."""
+    return docs.mapInArrow(dealt, "block long, doc_id long, held_out boolean, text binary")
 
-    def tallied(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[np.ndarray]] = {WORDS: [], GRAMS: []}
-        size = {WORDS: 0, GRAMS: 0}
-        for batch in batches:
-            for text in batch["text"]:
-                words = words_of(text.as_py())
-                for kind, keys in ((WORDS, token_hashes(words)), (GRAMS, packed_grams(np.frombuffer(symbols(words), np.uint8)))):
-                    waiting[kind].append(keys)
-                    size[kind] += len(keys)
-                    if size[kind] > COUNTED_AT_ONCE:
-                        yield tallied(kind, waiting[kind])
-                        waiting[kind], size[kind] = [], 0
-        for kind, parts in waiting.items():
-            if parts:
-                yield tallied(kind, parts)
-
-    return docs.select("text").mapInArrow(counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SuffixTree:
-    """``child`` leads from a context to the one that is a byte longer; ``log10`` holds each context's next-byte distribution.
-
-    Node 0 is the empty context; the last row of ``child`` stands for contexts
-    that were not retained. ``column`` maps bytes to columns; the bytes never
-    seen in training share the last one.
+def block_counts(texts: DataFrame) -> DataFrame:
+    """Distinct words and n-grams of each block, and how often they occur in its training texts: ``block, kind, key, n``.
+
+    A block that several tasks read, or with very many n-grams, may name a key more than once.
     """
 
-    child: np.ndarray
-    log10: np.ndarray
-    column: np.ndarray
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text, given as words."""
-        data = [symbols(words) for words in texts]
-        sizes = np.array([len(d) for d in data])
-        column = self.column[np.frombuffer(b"".join(data), np.uint8)]
-        width, missing = self.log10.shape[1], len(self.log10)
-        at = np.arange(DEPTH, len(column))
-        node = np.zeros(len(at), np.int64)
-        longest = node
-        for back in range(1, DEPTH + 1):
-            node = self.child.ravel()[node * width + column[DEPTH - back : len(column) - back]]
-            longest = np.where(node < missing, node, longest)
-        logs = np.zeros(len(column))
-        logs[at] = self.log10.ravel()[longest * width + column[DEPTH:]]
-        first = np.cumsum(sizes) - sizes
-        for i in range(DEPTH):
-            logs[first + i] = 0
-        return np.add.reduceat(logs, first)
-
-
-def grow_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
-    """Build the tree from counts: for each depth, packed (context, next byte) keys and their numbers.
-
-    Every distribution is smoothed with that of the next shorter context. A
-    context is retained if its own distribution diverges enough from that one,
-    or if a longer context that ends in it is retained.
+    def tallied(parts: list[pd.Series]) -> pd.Series:
+        joined = pd.concat(parts)
+        return joined.groupby(level=0).sum()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        fresh: dict[tuple[int, bool], list[np.ndarray]] = {}
+        sums: dict[int, list[pd.Series]] = {WORDS: [], GRAMS: []}
+
+        def reduce(kind: int, held_out: bool) -> None:
+            keys, n = np.unique(np.concatenate(fresh.pop((kind, held_out))), return_counts=True)
+            sums[kind].append(pd.Series(n * (not held_out), keys))
+            if sum(map(len, sums[kind])) > 2 * AT_ONCE:
+                sums[kind] = [tallied(sums[kind])]
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            for kind, held_out in list(fresh):
+                reduce(kind, held_out)
+            for kind, parts in sums.items():
+                if parts:
+                    total = tallied(parts)
+                    sums[kind] = []
+                    for start in range(0, len(total), AT_ONCE // 8):
+                        part = total.iloc[start : start + AT_ONCE // 8]
+                        yield pa.record_batch(
+                            [pa.array(np.full(len(part), block)), pa.array(np.full(len(part), kind, np.int32)), pa.array(part.index.to_numpy()), pa.array(part.to_numpy())],
+                            ["block", "kind", "key", "n"],
+                        )
+
+        size: dict[tuple[int, bool], int] = {}
+        for batch in batches:
+            for at, held_out, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
+                if at != block:
+                    yield from finished()
+                    block, size = at, {}
+                text = text.as_py()
+                for kind, parts in ((WORDS, [token_hashes(text.split())]), (GRAMS, packed_grams(text))):
+                    for keys in parts:
+                        fresh.setdefault((kind, held_out), []).append(keys)
+                        size[kind, held_out] = size.get((kind, held_out), 0) + len(keys)
+                        if size[kind, held_out] >= AT_ONCE:
+                            reduce(kind, held_out)
+                            size[kind, held_out] = 0
+        yield from finished()
+
+    return texts.select("block", "held_out", "text").mapInArrow(counted, "block long, kind int, key long, n long")
+
+
+def gram_chances(grams: DataFrame) -> DataFrame:
+    """Natural logarithm of the probability of each n-gram's last byte after the bytes before it: ``key, value``.
+
+    ``grams`` has each n-gram once as ``key``, with its number ``n`` in the
+    training texts, which may be 0. From the empty context to the longest, a
+    context's own distribution, smoothed with that of its suffix, is retained
+    if it diverges enough from it; otherwise the suffix's stands.
     """
-    keys, counts = levels[0]
-    seen = np.sort(keys & 255)
-    column = np.full(256, len(seen))
-    column[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    root = np.full(width, 0.5)
-    root[column[keys & 255]] += counts
-    # The last column stands for each single byte that was never seen.
-    chances, useful, parents, last_bytes = [root[None] / (root[:-1].sum() + 0.5 * (256 - len(seen)))], [np.array([True])], [np.array([0])], [np.array([0])]
-    contexts = np.array([0])
-    for depth, (keys, counts) in enumerate(levels[1:], 1):
-        own, node = np.unique(keys >> 8, return_inverse=True)
-        parent = np.searchsorted(contexts, own & ((1 << 8 * (depth - 1)) - 1))
-        n = np.zeros((len(own), width), np.float32)
-        n[node, column[keys & 255]] = counts
-        total, before = n.sum(axis=1, keepdims=True), chances[-1][parent]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(n > 0, n * np.log(n / total / before), 0).sum(axis=1)
-        chances.append(((n + SUFFIX_WEIGHT * before) / (total + SUFFIX_WEIGHT)).astype(np.float32))
-        useful.append(gain >= LEAST_DIVERGENCE)
-        parents.append(parent)
-        last_bytes.append(own >> 8 * (depth - 1))
-        contexts = own
-    for depth in range(len(useful) - 1, 0, -1):
-        useful[depth - 1][parents[depth][useful[depth]]] = True
-    number, start = [], 0
-    for keep in useful:
-        number.append(np.where(keep, start + np.cumsum(keep) - 1, -1))
-        start += keep.sum()
-    child = np.full((start + 1, width), start, np.int32)
-    for depth in range(1, len(useful)):
-        keep = useful[depth]
-        child[number[depth - 1][parents[depth][keep]], column[last_bytes[depth][keep]]] = number[depth][keep]
-    log10 = np.log10(np.concatenate([c[keep] for c, keep in zip(chances, useful)])).astype(np.float32)
-    return SuffixTree(child, log10, column)
-
-
-def fit_tree(counts: DataFrame) -> SuffixTree:
-    """Fit the tree to stored training counts. Only contexts frequent enough to be retained leave Spark."""
-    grams = counts.where(F.col("kind") == GRAMS)
-    positions = grams.agg(F.sum("n")).first()[0]
-    if positions is None:
-        return SuffixTree(np.ones((2, 1), np.int32), np.full((1, 1), -np.log10(256), np.float32), np.zeros(256, np.int64))
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    shorter = grams.select("key", "n", depth).groupBy("depth", F.expr("key & (shiftleft(1L, 8 * depth + 8) - 1)").alias("key")).agg(F.sum("n").alias("n"))
-    shorter = stored(shorter.withColumn("context", F.shiftright("key", 8)), "contexts")
-    frequent = shorter.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_CONTEXT_SHARE * positions)
-    rows = shorter.join(frequent, ["depth", "context"]).select("depth", "key", "n").toPandas().sort_values(["depth", "key"])
-    levels = [(level["key"].to_numpy(), level["n"].to_numpy()) for _, level in rows.groupby("depth")]
-    return grow_tree(levels)
+    chances = None
+    for depth in range(DEPTH + 1):
+        ends = F.col("key").bitwiseAND(F.lit((1 << 8 * depth + 8) - 1))
+        counts = grams.groupBy(ends.alias("key")).agg(F.sum("n").cast("double").alias("n"))
+        if chances is None:
+            total = F.sum("n").over(Window.partitionBy(F.lit(0)))  # At most 256 rows, one for each byte.
+            chances = counts.select("key", ((F.col("n") + 0.5) / (total + 128)).alias("chance"))
+            continue
+        shorter = chances.select(F.col("key").alias("suffix"), F.col("chance").alias("before"))
+        context = Window.partitionBy(F.shiftright("key", 8))  # At most 256 rows too.
+        gain = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("before"))).otherwise(0.0)
+        known = (
+            counts.withColumn("suffix", F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1))).join(shorter, "suffix")
+            .select("key", "n", "before", F.sum("n").over(context).alias("total"), F.sum(gain).over(context).alias("gain"))
+        )
+        diverges = (F.col("total") > 0) & (F.col("gain") - F.col("total") * F.log("total") >= LEAST_DIVERGENCE)
+        own = (F.col("n") + SUFFIX_WEIGHT * F.col("before")) / (F.col("total") + SUFFIX_WEIGHT)
+        chances = known.select("key", F.when(diverges, own).otherwise(F.col("before")).alias("chance"))
+    return chances.select("key", F.log("chance").alias("value"))
 
 
 def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text by a tree and by word frequencies learnt from the documents that are not ``held_out``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and null
-    counts as empty text, which is the end token alone. Returns ``doc_id,
+    counts as empty text, which is the end token alone. Repeated rows are
+    scored, and learnt from, each time. Returns ``doc_id,
     held_out, n_tokens, n_known, train_tokens, base_score, score``, both scores
     as log10 probabilities. An empty table gives no rows; without training
     documents every token is unknown and all bytes are equally likely.
-
-    Frequent words are looked up in every task; only rare ones are joined to
-    the full vocabulary.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stored(training_counts(docs.where("not held_out")), "training-counts")
-    vocabulary = counts.where(F.col("kind") == WORDS).select(F.col("key").alias("word"), F.col("n").alias("c"))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    share = float(total + 0.5 * (distinct + 1))
-    frequent = vocabulary.where(F.col("c") >= max(1.0, FREQUENT_SHARE * total)).toPandas().sort_values("word")
-    shared = docs.sparkSession.sparkContext.broadcast((fit_tree(counts), frequent["word"].to_numpy(np.int64), frequent["c"].to_numpy(np.int64)))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, word, c = shared.value
-        logs = np.log10((c + 0.5) / share)
-        for batch in batches:
-            for part in range(0, len(batch), 200):
-                rows = batch.slice(part, 200)
-                texts = [words_of(text.as_py()) for text in rows["text"]]
-                found = []
-                for words in texts:
-                    tokens = token_hashes(words)
-                    at = np.minimum(np.searchsorted(word, tokens), len(word) - 1)
-                    known = word[at] == tokens if len(word) else np.zeros(len(tokens), bool)
-                    found.append((len(tokens), int(known.sum()), float(logs[at[known]].sum()), tokens[~known]))
-                n, known, base, rare = zip(*found)
-                columns = [rows["doc_id"], rows["held_out"], pa.array(n), pa.array(known), pa.array(base), pa.array(tree.score(texts)), pa.array(rare, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, names)
-
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
-    rows = stored(docs.mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = rows.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
-    found = rare.groupBy("row").agg(F.count("c").alias("known"), F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.5) / share)).alias("logs"))
-    return rows.join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("logs", F.lit(0.0))).alias("base_score"), "score",
+    texts = stored(text_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))), "text-blocks")
+    asked = stored(block_counts(texts), "block-counts")
+    counts = stored(asked.groupBy("kind", "key").agg(F.sum("n").alias("n")), "training-counts")
+    words = counts.where(F.col("kind") == WORDS)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    share = total + 0.5 * (distinct + 1)
+    values = words.select("kind", "key", F.col("n").cast("double").alias("value")).union(
+        gram_chances(counts.where(F.col("kind") == GRAMS)).select(F.lit(GRAMS).alias("kind"), "key", "value")
+    )
+    answers = asked.select("block", "kind", "key").join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        tables = {}
+        for kind in (WORDS, GRAMS):
+            of_kind = found.filter(pc.equal(found["kind"], kind))
+            table = pd.Series(of_kind["value"].to_numpy(), of_kind["key"].to_numpy())
+            tables[kind] = table[~table.index.duplicated()]
+        n_tokens, n_known, base, score = [], [], [], []
+        for text in block["text"]:
+            text = text.as_py()
+            tokens = token_hashes(text.split())
+            c = tables[WORDS].to_numpy()[tables[WORDS].index.get_indexer(tokens)]
+            n_tokens.append(len(tokens))
+            n_known.append(int((c > 0).sum()))
+            base.append(float(np.log10((c + 0.5) / share).sum()))
+            grams = tables[GRAMS]
+            score.append(sum(float(grams.to_numpy()[grams.index.get_indexer(keys)].sum()) for keys in packed_grams(text)) / np.log(10))
+        columns = [block["doc_id"], block["held_out"], pa.array(n_tokens), pa.array(n_known), pa.array(np.full(len(block), total)), pa.array(base), pa.array(score)]
+        return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

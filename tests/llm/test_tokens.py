@@ -5,6 +5,7 @@ import random
 import time
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -112,29 +113,59 @@ def test_pieces_round_trip(documents, tokenizer_dir):
     assert pieces.encoded(documents([]), path).collect() == []
 
 
-def test_suffix_tree_is_a_distribution_and_base_score_is_exact(documents):
+def suffix_tree_by_hand(texts):
+    """The chance of a byte after the bytes before it, from counts of all contexts in ``texts``."""
+    counts = defaultdict(Counter)
+    for text in texts:
+        data = b"\n" * 6 + text + b"\n"
+        for i in range(6, len(data)):
+            for depth in range(7):
+                counts[data[i - depth : i]][data[i]] += 1
+
+    @cache
+    def chance(context, byte):
+        n = counts[context]
+        total = sum(n.values())
+        if not context:
+            return (n[byte] + 0.5) / (total + 128)
+        before = chance(context[1:], byte)
+        gain = sum(k * math.log(k / total / chance(context[1:], b)) for b, k in n.items())
+        return (n[byte] + 4 * before) / (total + 4) if gain >= 20 else before
+
+    return chance
+
+
+def test_suffix_tree_and_base_score_equal_direct_computation(documents, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(suffix_tree, "AT_ONCE", 500)
     rng = random.Random(6)
     # Compound words, many of them unseen in training: their parts are predictable, their frequencies are not.
     compound = lambda: "".join(rng.choices(["The", "ban", "ana", "of", "ory", "lun", "kesh", "mid", "pra", "tilo"], k=rng.randrange(3, 6)))
-    texts = [" ".join(compound() for _ in range(rng.randrange(1, 60))) for _ in range(300)] + [None, "", "unseen é words"]
+    texts = [" ".join(compound() for _ in range(rng.randrange(1, 60))) for _ in range(300)] + [None, "", "unseen é words", "long " * 2000]
     rows = suffix_tree.text_scores(documents(texts, score=["x"] * len(texts)), F.col("doc_id") % 5 == 1).collect()
     tokens = [[*(text or "").lower().split(), None] for text in texts]
     counts = Counter(token for i, found in enumerate(tokens) if i % 5 != 1 for token in found)
     total, distinct = sum(counts.values()), len(counts)
+    joined = [" ".join(found[:-1]).encode() for found in tokens]
+    chance = suffix_tree_by_hand([text for i, text in enumerate(joined) if i % 5 != 1])
+    flat = 0.0
     assert len(rows) == len(texts)
     for row in rows:
         found = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(counts[t] > 0 for t in found), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in found), rel_tol=1e-9)
-
-    # Contexts must help on held-out texts: the whole tree against its empty context alone. (The word baseline gives all
-    # unseen words one small count each, which is no distribution over texts, so it bounds nothing on a table this small.)
-    tree = suffix_tree.fit_tree(suffix_tree.training_counts(documents(texts).where("doc_id % 5 <> 1")))
-    alone = suffix_tree.SuffixTree(np.ones((2, tree.log10.shape[1]), np.int32), tree.log10[:1], tree.column)
-    held = [suffix_tree.words_of(texts[row.doc_id]) for row in rows if row.held_out]
-    assert tree.score(held).sum() > 0.8 * alone.score(held).sum()
-    assert math.isclose(tree.score(held).sum(), sum(row.score for row in rows if row.held_out), rel_tol=1e-6)
-    assert np.allclose((10.0 ** tree.log10[:, :-1]).sum(axis=1) + 10.0 ** tree.log10[:, -1] * (tree.column == tree.log10.shape[1] - 1).sum(), 1, atol=1e-4)
+        data = b"\n" * 6 + joined[row.doc_id] + b"\n"
+        assert math.isclose(row.score, sum(math.log10(chance(data[i - 6 : i], data[i])) for i in range(6, len(data))), rel_tol=1e-9)
+        flat += row.held_out * sum(math.log10(chance(b"", byte)) for byte in data[6:])
+    # Contexts must help on held-out texts.
+    assert sum(row.score for row in rows if row.held_out) > 0.8 * flat
+    assert all(math.isclose(sum(chance(context, byte) for byte in range(256)), 1, rel_tol=1e-9) for context in (b"", b"a", b"an", b"ana", b"zz"))
+
+
+def test_suffix_tree_without_texts_to_learn_from(documents):
+    rows = suffix_tree.text_scores(documents(["ab", None]), F.lit(True)).orderBy("doc_id").collect()
+    assert [(row.n_known, row.train_tokens) for row in rows] == [(0, 0)] * 2
+    assert np.allclose([row.score for row in rows], [-3 * math.log10(256), -math.log10(256)])
     assert suffix_tree.text_scores(documents([]), F.lit(False)).collect() == []
 
 
