@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from pollumetry.llm.common import stored
 
 END = b"\n"
-DEPTH = 6
+DEPTH = 5
 # Least divergence of a context's next bytes from those of its suffix, in nats over all its occurrences.
 LEAST_DIVERGENCE = 20.0
 # Occurrences that the distribution of the suffix counts for in that of a context.
@@ -139,7 +139,8 @@ def gram_chances(grams: DataFrame) -> DataFrame:
     chances = None
     for depth in range(DEPTH + 1):
         ends = F.col("key").bitwiseAND(F.lit((1 << 8 * depth + 8) - 1))
-        counts = grams.groupBy(ends.alias("key")).agg(F.sum("n").cast("double").alias("n"))
+        # The longest n-grams are there once already.
+        counts = grams.groupBy(ends.alias("key")).agg(F.sum("n").cast("double").alias("n")) if depth < DEPTH else grams.select("key", F.col("n").cast("double").alias("n"))
         if chances is None:
             total = F.sum("n").over(Window.partitionBy(F.lit(0)))  # At most 256 rows, one for each byte.
             chances = counts.select("key", ((F.col("n") + 0.5) / (total + 128)).alias("chance"))

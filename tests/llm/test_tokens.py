@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from pollumetry.llm import packing, pieces, suffix_tree
 from pollumetry.llm.common import id_fold
+from pollumetry.llm.suffix_tree import DEPTH
 
 
 def test_word_by_word_ids_equal_whole_text(tokenizer_dir):
@@ -117,9 +118,9 @@ def suffix_tree_by_hand(texts):
     """The chance of a byte after the bytes before it, from counts of all contexts in ``texts``."""
     counts = defaultdict(Counter)
     for text in texts:
-        data = b"\n" * 6 + text + b"\n"
-        for i in range(6, len(data)):
-            for depth in range(7):
+        data = b"\n" * DEPTH + text + b"\n"
+        for i in range(DEPTH, len(data)):
+            for depth in range(DEPTH + 1):
                 counts[data[i - depth : i]][data[i]] += 1
 
     @cache
@@ -154,9 +155,9 @@ def test_suffix_tree_and_base_score_equal_direct_computation(documents, monkeypa
         found = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(counts[t] > 0 for t in found), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in found), rel_tol=1e-9)
-        data = b"\n" * 6 + joined[row.doc_id] + b"\n"
-        assert math.isclose(row.score, sum(math.log10(chance(data[i - 6 : i], data[i])) for i in range(6, len(data))), rel_tol=1e-9)
-        flat += row.held_out * sum(math.log10(chance(b"", byte)) for byte in data[6:])
+        data = b"\n" * DEPTH + joined[row.doc_id] + b"\n"
+        assert math.isclose(row.score, sum(math.log10(chance(data[i - DEPTH : i], data[i])) for i in range(DEPTH, len(data))), rel_tol=1e-9)
+        flat += row.held_out * sum(math.log10(chance(b"", byte)) for byte in data[DEPTH:])
     # Contexts must help on held-out texts.
     assert sum(row.score for row in rows if row.held_out) > 0.8 * flat
     assert all(math.isclose(sum(chance(context, byte) for byte in range(256)), 1, rel_tol=1e-9) for context in (b"", b"a", b"an", b"ana", b"zz"))
