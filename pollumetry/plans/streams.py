@@ -27,7 +27,7 @@ from pollumetry.session import scratch_path
 from pollumetry.sources.tables import RESULT_RECORDS, SENSOR_MESSAGES, SENSOR_REGISTRY, read_table, table_stream_path
 from pollumetry.sources.telemetry import read_telemetry
 from pollumetry.sources.transport import read_stream
-from pollumetry.streaming import corrections, critical, inference, landing, monitors, report_job
+from pollumetry.streaming import corrections, critical, inference, landing, latency, monitors, report_job
 from pollumetry.streaming import live_forecast as forecasts
 from pollumetry.streaming.listener import TelemetryListener
 from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content
@@ -150,6 +150,24 @@ def result_latency_stream(spark: SparkSession, tables_dir: str, source: str | No
     return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
+def latency_monitor(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    source_options: dict[str, str] | None = None,
+    results: str | None = None,
+    result_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Both topics followed together: per hour, how old results are when published and how much of that passes after ingestion."""
+    work = scratch_path(spark, "latency-monitor")
+    queries = latency.start_latency_monitor(
+        spark, source or messages_stream_path(tables_dir), results or table_stream_path(tables_dir, RESULT_RECORDS), work, source_options, result_options
+    )
+    for query in queries:
+        query.awaitTermination()
+    return latency.latency_by_hour(spark, work)
+
+
 def silent_sensors_stream(spark: SparkSession, tables_dir: str, source: str | None = None, gap_seconds: int = 1800) -> DataFrame:
     """Silences detected by per-sensor state with an event-time timeout, as emitted."""
     work = scratch_path(spark, "silences")
