@@ -1,7 +1,7 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is a line and each menu or
-footer leaves a gap. Where the text length summed over a sliding window of lines
+footer leaves a gap, also one that only its links give away. Where the text length summed over a sliding window of lines
 surges, the article begins; where it dives to nothing, it ends.
 """
 
@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +49,8 @@ WITH_APART = re.compile(r"site|global|main|primary|secondary|top|bottom|left|rig
 HEADERS = frozenset("header site-header global-header masthead".split())
 COMMENTS = re.compile(r"comments?|commentlist|disqus|respond|replies")
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A line that states who holds the rights, as at the foot of a page.
+RIGHTS = re.compile(r"(?:copyright\s*)?(?:©|\(c\))\s*\w", re.I)
 HOLDERS = frozenset("html body main article".split())
 
 
@@ -105,33 +108,41 @@ def large_parts(page: str) -> set[int]:
     }
 
 
-def page_lines(page: str, spared: set[int] | None = None) -> tuple[list[str], list[int], list[int]]:
+def page_lines(page: str, spared: set[int] | None = None) -> tuple[list[str], list[int], list[int], list[int]]:
     """The text of each block in page order, with empty lines where a menu or footer was taken out.
 
     Beside each line stand the least number of containers open since the line
-    before and the number open at the line. Elements that begin at a place in ``spared`` are never taken out; by
+    before, the number open at the line, and the number of links in it if it has
+    no other words and stands outside an article element. Elements that begin at a place in ``spared`` are never taken out; by
     default these are the ``large_parts``, looked for only if one was taken out.
     """
-    lines, least, opened, text = [], [], [], []
+    lines, least, opened, links, text = [], [], [], [], []
     skipped, depth, articles, at = "", 0, 0, 0
     containers: list[str] = []
     open_names: Counter[str] = Counter()
     level, linked, kept_size, part_size, largest = 0, False, 0, 0, 0
+    anchors, worded = 0, False
 
     def close(gap: int = 0) -> None:
-        nonlocal level
+        nonlocal level, anchors, worded
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
+        if not articles and RIGHTS.match(line):
+            line = ""
         for added in [line] * bool(line) + [""] * gap:
             lines.append(added)
             least.append(level)
             level = len(containers)
             opened.append(level)
+            links.append(anchors if added and not worded else 0)
+        if line or gap:
+            anchors, worded = 0, False
 
     for tag in TOKEN.finditer(page):
         piece = page[at : tag.start()]
         if not skipped:
             text.append(piece)
+            worded = worded or ((not linked or articles > 0) and any(map(str.isalnum, piece)))
         if not linked:
             if skipped:
                 part_size += len(piece.strip())
@@ -146,6 +157,7 @@ def page_lines(page: str, spared: set[int] | None = None) -> tuple[list[str], li
         closing, attributes = tag[2] or tag[5], tag[4] or tag[7] or ""
         if name == "a":
             linked = not closing
+            anchors += not closing and not skipped
         if skipped:
             # A part left open ends where the article begins or the body ends.
             if name == skipped:
@@ -183,10 +195,11 @@ def page_lines(page: str, spared: set[int] | None = None) -> tuple[list[str], li
         largest = max(largest, part_size + rest)
     else:
         text.append(page[at:])
+        worded = worded or (not linked and any(map(str.isalnum, page[at:])))
     close()
     if spared is None and largest >= SURGE and 2 * largest > kept_size + part_size + rest and (large := large_parts(page)):
         return page_lines(page, large)
-    return lines, least, opened
+    return lines, least, opened, links
 
 
 def main_text(page: str | None) -> str:
@@ -195,9 +208,15 @@ def main_text(page: str | None) -> str:
     A region runs from the first line with text to the dive, where a whole
     window has none. Regions in which the window sum surges are kept, with all
     other lines in the container that holds such a region; if none surges, as
-    on a very short page, the longest is kept.
+    on a very short page, all are kept. Lines of links alone, ``WINDOW`` links or
+    more in a row, are a menu and count as having no text.
     """
-    lines, least, opened = page_lines(page or "")
+    lines, least, opened, links = page_lines(page or "")
+    for only_links, run in groupby(range(len(lines)), lambda i: links[i] > 0):
+        menu = list(run) if only_links else []
+        if sum(links[i] for i in menu) >= WINDOW:
+            for i in menu:
+                lines[i] = ""
     regions: list[list[int]] = [[]]
     empty = 0
     for i, line in enumerate(lines):
@@ -209,7 +228,7 @@ def main_text(page: str | None) -> str:
     sizes = [[len(lines[i]) for i in region] for region in regions]
     surging = [region for region, size in zip(regions, sizes) if max((sum(size[i : i + WINDOW]) for i in range(len(size))), default=0) >= SURGE]
     if not surging:
-        return "\n".join(lines[i] for i in regions[max(range(len(regions)), key=lambda r: sum(sizes[r]))])
+        return "\n".join(filter(None, lines))
     # As many containers are open everywhere between the lines of one, so lines belong to it until fewer are.
     homes = {i: home for region in surging for home in [min([opened[region[0]], *least[region[0] + 1 : region[-1] + 1]])] for i in region}
     kept = set(homes)

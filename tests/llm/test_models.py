@@ -79,6 +79,25 @@ def test_the_element_around_the_article_stays(opening):
     assert extract.main_text(page) == f"Title\n{LONG}"
 
 
+MENU = "".join(f'<div><a href="/{i}">Part {i}</a></div>' for i in range(5))
+
+
+@pytest.mark.parametrize("menu", [MENU, f"<ul>{MENU}</ul>", '<div><a href="/">Home</a> | <a href="/n">News</a> | <a href="/c">Contact</a></div>'])
+def test_menus_and_footers_without_telling_tags(menu):
+    page = f'<body><div>{menu}</div><div><h1>Title</h1><p>{LONG}</p><p><a href="/s">The study</a></p><p>The end.</p></div><div>{menu}</div><div>© 2024 Example</div></body>'
+    assert extract.main_text(page) == f"Title\n{LONG}\nThe study\nThe end."
+
+
+def test_links_within_an_article_element_stay():
+    page = f"<body>{MENU}<article><p>{LONG}</p>{MENU}<p>© signs stay.</p></article></body>"
+    assert extract.main_text(page) == "\n".join([LONG, *(f"Part {i}" for i in range(5)), "© signs stay."])
+
+
+def test_short_pages_keep_all_their_text():
+    page = "<body><h1>Notice of closure</h1><nav><a>Home</a></nav><p>Closed today.</p></body>"
+    assert extract.main_text(page) == "Notice of closure\nClosed today."
+
+
 def test_page_texts_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>x", None)], "page_id long, html string, text string")
     assert [tuple(row) for row in extract.page_texts(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
