@@ -31,7 +31,7 @@ LEAST_DIVERGENCE = 20.0
 # Occurrences that the distribution of the suffix counts for in that of a context.
 SUFFIX_WEIGHT = 4.0
 # Bytes of text that share one lookup table, and n-grams sorted or looked up at a time.
-BLOCK_BYTES, AT_ONCE = 32_000_000, 4_000_000
+BLOCK_BYTES, AT_ONCE = 32_000_000, 1_000_000
 WORDS, GRAMS = 0, 1
 
 
@@ -80,19 +80,19 @@ def block_counts(texts: DataFrame) -> DataFrame:
     A block that several tasks read, or with very many n-grams, may name a key more than once.
     """
 
-    def tallied(parts: list[pd.Series]) -> pd.Series:
-        joined = pd.concat(parts)
-        return joined.groupby(level=0).sum()
+    def tallied(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+        return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
         fresh: dict[tuple[int, bool], list[np.ndarray]] = {}
-        sums: dict[int, list[pd.Series]] = {WORDS: [], GRAMS: []}
+        sums: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORDS: [], GRAMS: []}
 
         def reduce(kind: int, held_out: bool) -> None:
             keys, n = np.unique(np.concatenate(fresh.pop((kind, held_out))), return_counts=True)
-            sums[kind].append(pd.Series(n * (not held_out), keys))
-            if sum(map(len, sums[kind])) > 2 * AT_ONCE:
+            sums[kind].append((keys, n * (not held_out)))
+            if sum(len(keys) for keys, _ in sums[kind][1:]) > max(AT_ONCE, len(sums[kind][0][0])):
                 sums[kind] = [tallied(sums[kind])]
 
         def finished() -> Iterator[pa.RecordBatch]:
@@ -100,29 +100,27 @@ def block_counts(texts: DataFrame) -> DataFrame:
                 reduce(kind, held_out)
             for kind, parts in sums.items():
                 if parts:
-                    total = tallied(parts)
+                    keys, n = tallied(parts)
                     sums[kind] = []
-                    for start in range(0, len(total), AT_ONCE // 8):
-                        part = total.iloc[start : start + AT_ONCE // 8]
-                        yield pa.record_batch(
-                            [pa.array(np.full(len(part), block)), pa.array(np.full(len(part), kind, np.int32)), pa.array(part.index.to_numpy()), pa.array(part.to_numpy())],
-                            ["block", "kind", "key", "n"],
-                        )
-
-        size: dict[tuple[int, bool], int] = {}
+                    for start in range(0, len(keys), 100_000):
+                        part = slice(start, start + 100_000)
+                        size = len(keys[part])
+                        yield pa.record_batch([np.full(size, block), np.full(size, kind, np.int32), keys[part], n[part]], ["block", "kind", "key", "n"])
+
+        waiting: dict[tuple[int, bool], int] = {}
         for batch in batches:
             for at, held_out, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
                 if at != block:
                     yield from finished()
-                    block, size = at, {}
+                    block, waiting = at, {}
                 text = text.as_py()
                 for kind, parts in ((WORDS, [token_hashes(text.split())]), (GRAMS, packed_grams(text))):
                     for keys in parts:
                         fresh.setdefault((kind, held_out), []).append(keys)
-                        size[kind, held_out] = size.get((kind, held_out), 0) + len(keys)
-                        if size[kind, held_out] >= AT_ONCE:
+                        waiting[kind, held_out] = waiting.get((kind, held_out), 0) + len(keys)
+                        if waiting[kind, held_out] >= AT_ONCE:
                             reduce(kind, held_out)
-                            size[kind, held_out] = 0
+                            waiting[kind, held_out] = 0
         yield from finished()
 
     return texts.select("block", "held_out", "text").mapInArrow(counted, "block long, kind int, key long, n long")
