@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from pollumetry.llm.common import stored
 
 END = b"\n"
-DEPTH = 5
+DEPTH = 6
 # Least divergence of a context's next bytes from those of its suffix, in nats over all its occurrences.
 LEAST_DIVERGENCE = 20.0
 # Occurrences that the distribution of the suffix counts for in that of a context.
