@@ -81,11 +81,15 @@ def report_stream_append(spark: SparkSession, tables_dir: str, source: str | Non
 
 
 def report_stream_restart(
-    spark: SparkSession, tables_dir: str, source: str | None = None, stops_after_batches: tuple[int, ...] = (1,)
+    spark: SparkSession,
+    tables_dir: str,
+    source: str | None = None,
+    stops_after_batches: tuple[int, ...] = (1,),
+    source_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Report run with stops and restarts from its checkpoint; equals an uninterrupted run."""
     return report_job.run_with_restarts(
-        spark, source or messages_stream_path(tables_dir), scratch_path(spark, "report-restart"), stops_after_batches
+        spark, source or messages_stream_path(tables_dir), scratch_path(spark, "report-restart"), stops_after_batches, source_options
     )
 
 
