@@ -1,56 +1,23 @@
-"""Great-circle distance and a grid that finds nearby points with an equi-join."""
+"""Great-circle distance by way of points on the unit sphere."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 
 EARTH_RADIUS_KM = 6371.0
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+def chord(distance_km: float) -> float:
+    """Straight distance, on the unit sphere, of two points ``distance_km`` apart along a great circle."""
+    return 2.0 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2.0)
 
 
-def chord_cell_size(radius_km: float) -> float:
-    """Cell edge, on the unit sphere, at least the chord of ``radius_km``."""
-    return 2.0 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2.0)
+def unit_vector(latitude: np.ndarray, longitude: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Points given in degrees as x, y and z on the unit sphere.
 
-
-def unit_vector_cell(lat: Column, lon: Column, cell: float) -> Column:
-    """Grid cell of a point's unit vector; points within the radius lie in adjacent cells.
-
-    Working on the 3-D unit vector avoids the shrinking longitude degrees near
-    the poles and the seam at +-180 degrees.
+    Their straight distance has no trouble near the poles or at +-180 degrees.
     """
-    phi, lmb = F.radians(lat), F.radians(lon)
-    x = F.cos(phi) * F.cos(lmb)
-    y = F.cos(phi) * F.sin(lmb)
-    z = F.sin(phi)
-    return F.struct(
-        F.floor(x / F.lit(cell)).cast("int").alias("cx"),
-        F.floor(y / F.lit(cell)).cast("int").alias("cy"),
-        F.floor(z / F.lit(cell)).cast("int").alias("cz"),
-    )
-
-
-def neighbour_cells(cell: Column) -> Column:
-    """The 27 cells around and including ``cell``."""
-    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    return F.array(
-        *[
-            F.struct(
-                (cell["cx"] + F.lit(dx)).alias("cx"),
-                (cell["cy"] + F.lit(dy)).alias("cy"),
-                (cell["cz"] + F.lit(dz)).alias("cz"),
-            )
-            for dx, dy, dz in offsets
-        ]
-    )
+    phi, lmb = np.radians(latitude), np.radians(longitude)
+    return np.cos(phi) * np.cos(lmb), np.cos(phi) * np.sin(lmb), np.sin(phi)

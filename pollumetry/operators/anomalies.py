@@ -9,10 +9,13 @@ per-chunk summary table joined back on (key, chunk).
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollumetry.functions.geo import chord_cell_size, haversine_km, neighbour_cells, unit_vector_cell
+from pollumetry.functions.geo import chord, unit_vector
 
 # Defaults of the spike detector: compare with the mean of the 10 previous readings, flag above twice that.
 SPIKE_HISTORY = 10
@@ -25,6 +28,8 @@ SILENCE_GAP_SECONDS = 1800
 NEIGHBOUR_RADIUS_KM = 25.0
 NEIGHBOUR_MIN = 2
 NEIGHBOUR_LIMIT = 25.0
+# Pairs of sensors whose distance is measured at a time.
+PAIRS_AT_ONCE = 1_000_000
 
 # Allowed lateness behind the newest event time seen.
 LATENESS_SECONDS = 300
@@ -232,34 +237,43 @@ def late_arrivals(
     )
 
 
-def neighbour_pairs(positions: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
-    """Pairs of distinct sensors within ``radius_km``, found through a 3-D grid on the unit sphere.
+def neighbours_disagreeing(rows: pa.Table, radius_km: float, min_neighbours: int, limit: float) -> pa.Table:
+    """The report rows of some windows of one pollutant that lie more than ``limit`` from their neighbours' median.
 
-    Each sensor is matched only against sensors in its own and the 26
-    adjacent cells (edge at least the radius' chord), so candidates are a
-    constant factor more than the pairs within the radius, which the
-    neighbour definition needs anyway; the square of the sensor count never
-    appears. Positions come from the registry, one row per sensor.
+    Rows are ordered by window and by the height of their place over the
+    equator's plane. Those within the radius differ little in it, so each row
+    is only measured against a short run, ``PAIRS_AT_ONCE`` pairs at a time.
     """
-    cell = chord_cell_size(radius_km)
-    pos = positions.withColumn("cell", unit_vector_cell(F.col("latitude"), F.col("longitude"), cell))
-    left = pos.select(
-        F.col("sensor_id").alias("target_id"),
-        F.col("latitude").alias("t_lat"),
-        F.col("longitude").alias("t_lon"),
-        F.explode(neighbour_cells(F.col("cell"))).alias("cell"),
-    )
-    right = pos.select(
-        F.col("sensor_id").alias("neighbour_id"),
-        F.col("latitude").alias("n_lat"),
-        F.col("longitude").alias("n_lon"),
-        "cell",
-    )
-    pairs = left.join(right, "cell").where(
-        (F.col("target_id") != F.col("neighbour_id"))
-        & (haversine_km(F.col("t_lat"), F.col("t_lon"), F.col("n_lat"), F.col("n_lon")) <= F.lit(radius_km))
-    )
-    return pairs.select("target_id", "neighbour_id").distinct()
+    level, reach = rows["pollution_level"].to_numpy(), chord(radius_km)
+    sensor = pc.dictionary_encode(rows["sensor_id"]).combine_chunks().indices.to_numpy()
+    window = np.unique(pc.struct_field(rows["window"], "start").cast(pa.int64()).to_numpy(), return_inverse=True)[1]
+    x, y, z = unit_vector(rows["latitude"].to_numpy(), rows["longitude"].to_numpy())
+    height = z + 8.0 * window  # Heights differ by at most 2 within a window.
+    order = np.argsort(height, kind="stable")
+    level, sensor, x, y, z, height = (c[order] for c in (level, sensor, x, y, z, height))
+    first = np.searchsorted(height, height - reach - 1e-8, "left")
+    count = np.searchsorted(height, height + reach + 1e-8, "right") - first
+    by_level = np.argsort(level)
+    rank = np.empty(len(level), np.int64)
+    rank[by_level] = np.arange(len(level))
+    median, neighbours = np.zeros(len(level)), np.zeros(len(level), np.int32)
+    part_of = (np.cumsum(count) - count) // PAIRS_AT_ONCE
+    for part in np.split(np.arange(len(level)), np.flatnonzero(np.diff(part_of)) + 1):
+        n = count[part]
+        row = np.repeat(part, n)
+        other = np.arange(len(row)) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        apart = (x[row] - x[other]) ** 2 + (y[row] - y[other]) ** 2 + (z[row] - z[other]) ** 2
+        near = (sensor[row] != sensor[other]) & (apart <= reach**2)
+        # Sorted by row, then by level.
+        pairs = np.sort(row[near] * len(level) + rank[other[near]])
+        n = np.bincount(row[near] - part[0], minlength=len(part))
+        start, some = np.cumsum(n) - n, n > 0
+        middle = [level[by_level[pairs[(start + k)[some]] % len(level)]] for k in ((n - 1) // 2, n // 2)]
+        median[part[some]] = 0.5 * middle[0] + 0.5 * middle[1]
+        neighbours[part] = n
+    odd = np.flatnonzero((neighbours >= max(min_neighbours, 1)) & (np.abs(level - median) > limit))
+    found = rows.select(["sensor_id", "pollution_type", "window", "pollution_level"]).take(order[odd])
+    return found.append_column("neighbour_median", pa.array(median[odd])).append_column("neighbours", pa.array(neighbours[odd]))
 
 
 def neighbour_anomalies(
@@ -272,32 +286,22 @@ def neighbour_anomalies(
     """Report rows whose level differs by more than ``limit`` from the median of nearby sensors.
 
     Neighbours are other positioned sensors within ``radius_km`` with a
-    finite level for the same pollutant and window. The sensor pairs are
-    computed once from the registry positions (small), then the report is
-    joined to itself through them on (sensor, type, window).
+    finite level for the same pollutant and window. The rows of an hour's
+    windows meet in one group, which holds a few rows per sensor, so every
+    report row is shuffled once, however many neighbours it has.
     """
-    finite = report.where(
-        F.col("sensor_id").isNotNull()
+    placed = report.where(
+        F.col("pollution_type").isNotNull()
+        & F.col("window").isNotNull()
         & F.col("pollution_level").isNotNull()
         & ~F.isnan("pollution_level")
         & (F.abs("pollution_level") < F.lit(float("inf")))
-    ).select("sensor_id", "pollution_type", "window", "pollution_level").checkpoint(eager=True)
-    pairs = neighbour_pairs(positions, radius_km)
-    targets = finite.join(pairs, finite["sensor_id"] == pairs["target_id"], "inner").drop("target_id")
-    others = finite.select(
-        F.col("sensor_id").alias("neighbour_id"),
-        "pollution_type",
-        "window",
-        F.col("pollution_level").alias("neighbour_level"),
-    )
-    matched = targets.join(others, ["neighbour_id", "pollution_type", "window"], "inner")
-    stats = matched.groupBy("sensor_id", "pollution_type", "window", "pollution_level").agg(
-        F.median("neighbour_level").alias("neighbour_median"),
-        F.count(F.lit(1)).cast("int").alias("neighbours"),
-    )
-    return stats.where(
-        (F.col("neighbours") >= F.lit(min_neighbours))
-        & (F.abs(F.col("pollution_level") - F.col("neighbour_median")) > F.lit(limit))
-    ).select("sensor_id", "pollution_type", "window", "pollution_level", "neighbour_median", "neighbours")
+    ).join(positions, "sensor_id").select("sensor_id", "pollution_type", "window", "pollution_level", "latitude", "longitude")
 
+    def disagreeing(rows: pa.Table) -> pa.Table:
+        return neighbours_disagreeing(rows, radius_km, min_neighbours, limit)
 
+    found = placed.select(
+        "sensor_id", "pollution_type", "window", "pollution_level", F.lit(0.0).alias("neighbour_median"), F.lit(0).alias("neighbours")
+    )
+    return placed.groupBy("pollution_type", F.date_trunc("hour", F.col("window.start"))).applyInArrow(disagreeing, found.schema)

@@ -84,3 +84,18 @@ def test_chunked_scans_hold_with_one_hot_sensor(spark, messages):
     assert_same_rows(spark_rows(N.trend_spikes(readings, chunk_seconds=120)), base)
     parsed = R.parse_message_keys(records, keep=())
     assert_same_rows(spark_rows(N.silent_sensors(parsed, chunk_seconds=3600)), spark_rows(N.silent_sensors(parsed, chunk_seconds=30 * 86400)))
+
+
+def test_neighbour_check_shuffles_a_report_row_once(spark):
+    # Made-up report: 40 sensors close together, so that every row has 39 neighbours; the last one disagrees.
+    sensors = spark.range(40)
+    positions = sensors.selectExpr("cast(id as string) sensor_id", "48 + id / 1000 latitude", "9D longitude")
+    report = sensors.join(spark.range(6).toDF("w")).selectExpr(
+        "cast(id as string) sensor_id", "'P1' pollution_type", "if(id = 39, 500D, cast(id as double)) pollution_level",
+        "struct(timestamp_seconds(w * 300) as start, timestamp_seconds(w * 300 + 900) as end) as window",
+    )
+    found = N.neighbour_anomalies(report, positions)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "Aggregate" not in plan  # The report's own join, and that with the positions.
+    assert {(r.sensor_id, r.neighbour_median, r.neighbours) for r in found.where("pollution_level = 500").collect()} == {("39", 19.0, 39)}
+    assert found.where("pollution_level = 500").count() == 6
