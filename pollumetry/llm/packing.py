@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 1
 # Lengths above this share of a sequence count as large and are packed by configurations.
 LARGE_SHARE = 1 / 8
 SIZE_GROUPS = 48
-# Words remembered per worker; the the older half is forgotten when full.
+# Words, and runs of letters, remembered per worker; the older half is forgotten when full.
 REMEMBERED_WORDS = 250_000
 # Letters up to here have one composed form and a lower case that does not depend on their neighbours.
 LAST_LATIN = "\u024f"
@@ -82,10 +82,12 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS or len(self.runs) > REMEMBERED_WORDS:
-            self.older = dict(self), self.runs
+        # Many words share few runs of letters, so those are kept for longer.
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self), self.older[1]
             self.clear()
-            self.runs = {}
+        if len(self.runs) > REMEMBERED_WORDS:
+            self.older, self.runs = (self.older[0], self.runs), {}
         return b"".join(map(self.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" ")))
 
 

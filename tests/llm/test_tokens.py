@@ -31,6 +31,15 @@ def test_word_by_word_ids_equal_whole_text(tokenizer_dir):
     same()
 
 
+def test_letter_runs_outlast_forgotten_words(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    words = packing.WordIds(open(f"{tokenizer_dir}/word_bpe_49k.json").read())
+    before = words.encode("ab ab- -ab ab-ab -ab-")
+    words.encode("x")
+    assert list(words) == ["x"] and {"ab", "-"} <= words.runs.keys()
+    assert words.encode("ab ab- -ab ab-ab -ab-") == before
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 100), st.integers(1, 200), max_size=40))
 def test_plan_places_everything_without_overlap(histogram):
