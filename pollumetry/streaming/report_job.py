@@ -21,6 +21,7 @@ from pollumetry.operators.readings import pollution_messages, pollution_readings
 from pollumetry.operators.windows import REPORT_LATENESS, encode_report_json, threshold_alerts, windowed_average
 from pollumetry.sources.transport import read_stream, read_stream_from_latest
 from pollumetry.streaming.sinks import BatchWriter, batch_folder_writer, final_content, start_value_sink
+from pollumetry.streaming.state import state_sized_for
 
 SINKS = ("report", "alert")
 
@@ -59,9 +60,10 @@ def start_report_once(
     the same rows, and ``stored_report`` takes the newest version of a window.
     """
     values = encode_report_json(report_counting_once(read_stream(spark, source, options=source_options)))
-    return start_value_sink(
-        values, "report-once", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger, folder_writer=folder_writer
-    )
+    with state_sized_for(spark, source):
+        return start_value_sink(
+            values, "report-once", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger, folder_writer=folder_writer
+        )
 
 
 def stored_report(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ def start_report_from_latest(
     """
     stream = read_stream_from_latest(spark, source, f"{work_dir}/first-start", source_format, source_options, first_start)
     values = encode_report_json(windowed_average(pollution_readings(stream, keep=())))
-    return start_value_sink(values, "report-from-latest", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger)
+    with state_sized_for(spark, source, source_format):
+        return start_value_sink(values, "report-from-latest", f"{work_dir}/checkpoint", "update", sink_path=f"{work_dir}/report", trigger=trigger)
 
 
 def start_report_alert(
