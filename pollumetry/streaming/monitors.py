@@ -18,6 +18,7 @@ from pollumetry.operators.windows import threshold_alerts
 from pollumetry.sources.transport import read_stream
 from pollumetry.streaming.report_job import report_and_alerts
 from pollumetry.streaming.sinks import last_finished, mark_finished
+from pollumetry.streaming.state import state_sized_for
 
 
 def alert_rate_writer(spark: SparkSession, work_dir: str, bucket_seconds: int, limit: int):
@@ -58,13 +59,14 @@ def run_alert_rate_stream(
     """Keep the alert rate of the report stream up to date; complete output, checkpointed."""
     stream = read_stream(spark, source, options=source_options)
     report = report_and_alerts(stream)["report"]
-    return (
+    writer = (
         report.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(alert_rate_writer(spark, work_dir, bucket_seconds, limit))
-        .start()
     )
+    with state_sized_for(spark, source):
+        return writer.start()
 
 
 def latest_buckets(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -106,20 +106,21 @@ def start_report_alert(
     """Start the report and alert queries; sinks and checkpoints live under ``work_dir``."""
     stream = read_stream(spark, source, source_format, source_options)
     queries = {}
-    for name, df in report_and_alerts(stream).items():
-        if name not in names:
-            continue
-        values = encode_report_json(df)
-        queries[name] = start_value_sink(
-            values,
-            name,
-            f"{work_dir}/checkpoints/{name}",
-            output_mode,
-            sink_path=f"{work_dir}/sinks/{name}",
-            kafka_options=kafka_options,
-            trigger=trigger,
-            folder_writer=folder_writer,
-        )
+    with state_sized_for(spark, source, source_format):
+        for name, df in report_and_alerts(stream).items():
+            if name not in names:
+                continue
+            values = encode_report_json(df)
+            queries[name] = start_value_sink(
+                values,
+                name,
+                f"{work_dir}/checkpoints/{name}",
+                output_mode,
+                sink_path=f"{work_dir}/sinks/{name}",
+                kafka_options=kafka_options,
+                trigger=trigger,
+                folder_writer=folder_writer,
+            )
     return queries
 
 

@@ -6,12 +6,14 @@ import glob
 
 import pytest
 
-from pollumetry.streaming import report_job, state
+from pollumetry.streaming import monitors, report_job, state
 from test_streaming import sample_batches, write_batches
 
 
 @pytest.mark.parametrize("start", [
     lambda spark, source, work: report_job.start_report_once(spark, source, work),
+    lambda spark, source, work: report_job.start_report_alert(spark, source, work, names=("report",))["report"],
+    lambda spark, source, work: monitors.run_alert_rate_stream(spark, source, work),
 ])
 def test_more_records_make_more_parts(spark, tmp_path, monkeypatch, start):
     batches = sample_batches()
