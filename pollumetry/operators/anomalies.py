@@ -121,33 +121,29 @@ def silent_sensors(
     sensor whose last time lies more than the gap before the newest time of
     all sensors gives a row with ``silent_until`` null.
 
-    Times are made distinct first (at most one row per sensor and second)
-    and written to the checkpoint folder: three steps read them, and the
-    message parse behind them is by far the most expensive part. They are
-    then scanned per (sensor, day) with ``lag``; gaps that cross a day
-    boundary come from the per-day first/last table.
+    Times are shuffled once and scanned per (sensor, day). Only the first and
+    last of a day and those after a gap are written to the checkpoint folder,
+    where three steps read them; gaps that cross a day boundary come from the
+    per-day first/last table.
     """
+    gap = F.lit(gap_seconds * 1_000_000)
+    longer = (F.unix_micros("event_time") - F.unix_micros("prev")) > gap
+    w = Window.partitionBy("sensor_id", "chunk").orderBy("event_time")
     times = (
         messages.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-        .select("sensor_id", "event_time")
-        .distinct()
-        .withColumn("chunk", _chunk("event_time", chunk_seconds))
+        .select("sensor_id", "event_time", _chunk("event_time", chunk_seconds).alias("chunk"))
+        .select("*", F.lag("event_time").over(w).alias("prev"), F.lead("event_time").over(w).alias("next"))
+        .where(F.col("prev").isNull() | F.col("next").isNull() | longer)
         .checkpoint(eager=True)
     )
-    gap = F.lit(gap_seconds * 1_000_000)
 
     def seconds(later, earlier):
         return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("long")
 
-    w = Window.partitionBy("sensor_id", "chunk").orderBy("event_time")
-    inner = (
-        times.withColumn("prev", F.lag("event_time").over(w))
-        .where(F.col("prev").isNotNull() & ((F.unix_micros("event_time") - F.unix_micros("prev")) > gap))
-        .select(
-            "sensor_id",
-            F.col("prev").alias("silent_from"),
-            F.col("event_time").alias("silent_until"),
-        )
+    inner = times.where(longer).select(
+        "sensor_id",
+        F.col("prev").alias("silent_from"),
+        F.col("event_time").alias("silent_until"),
     )
     bounds = times.groupBy("sensor_id", "chunk").agg(
         F.min("event_time").alias("first_t"), F.max("event_time").alias("last_t")

@@ -99,3 +99,19 @@ def test_neighbour_check_shuffles_a_report_row_once(spark):
     assert plan.count("Join") == 2 and "Aggregate" not in plan  # The report's own join, and that with the positions.
     assert {(r.sensor_id, r.neighbour_median, r.neighbours) for r in found.where("pollution_level = 500").collect()} == {("39", 19.0, 39)}
     assert found.where("pollution_level = 500").count() == 6
+
+
+def test_silences_keep_only_the_ends_of_days_and_gaps(spark, monkeypatch):
+    # One sensor, every minute for two days, each time sent twice, with one pause of 59 minutes.
+    minutes = spark.range(2 * 1440).where("id not between 601 and 658")
+    sent = minutes.union(minutes).selectExpr("'7' as sensor_id", "timestamp_seconds(id * 60) as event_time")
+    stored, checkpoint = [], type(sent).checkpoint
+
+    def counted(df, eager=True):
+        kept = checkpoint(df, eager)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(sent), "checkpoint", counted)
+    assert [row.gap_s for row in N.silent_sensors(sent).collect()] == [59 * 60]
+    assert stored == [2 * 2 + 1]
