@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyspark.sql.functions as F
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from pollumetry.llm import packing, pieces, suffix_tree
 from pollumetry.llm.common import id_fold
 from pollumetry.llm.suffix_tree import DEPTH
+from pollumetry.session import checkpoint_root
 
 
 def test_word_by_word_ids_equal_whole_text(tokenizer_dir):
@@ -172,6 +174,19 @@ def test_suffix_tree_and_base_score_equal_direct_computation(documents, monkeypa
     assert all(math.isclose(sum(chance(context, byte) for byte in range(256)), 1, rel_tol=1e-9) for context in (b"", b"a", b"an", b"ana", b"zz"))
 
 
+def test_scratch_space_of_text_scores_stays_near_the_size_of_the_texts(spark, documents, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 20_000)
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100)]
+    texts = [" ".join(rng.choices(words, k=3000)) for _ in range(60)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert suffix_tree.text_scores(documents(texts), F.col("doc_id") % 5 == 1).count() == 60
+    # All blocks hold mostly the same n-grams, which must not be written once for each block.
+    size = sum(file.stat().st_size for folder in set(root.iterdir()) - before for file in folder.rglob("*.parquet"))
+    assert 0 < size < 2 * sum(map(len, texts))
+
+
 def test_suffix_tree_without_texts_to_learn_from(documents):
     rows = suffix_tree.text_scores(documents(["ab", None]), F.lit(True)).orderBy("doc_id").collect()
     assert [(row.n_known, row.train_tokens) for row in rows] == [(0, 0)] * 2
